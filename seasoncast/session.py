@@ -26,6 +26,10 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Only for sessions this module starts itself (local scripts and tests): a
+# driver heap large enough for iterative jobs with long query plans.
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(master: str = "local[*]", app_name: str = "seasoncast",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -33,6 +37,8 @@ def build_session(master: str = "local[*]", app_name: str = "seasoncast",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
