@@ -117,3 +117,104 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     samples = lookback_samples(spark, root).select("geocode", "target_date")
     latest = samples.agg(F.max("target_date")).first()[0]
     return sr.temporal_split(samples, latest)
+
+
+# Reference SQL (DuckDB, raw tables registered as views) stating what the jobs above return.
+
+# Clean case rows: per (geocode, disease, date) the report with the latest reported_at, then larger casos.
+CLEAN_CASES_SQL = """
+clean AS (
+  SELECT geocode, disease, date, coalesce(casos, 0) AS casos FROM (
+    SELECT geocode, lower(trim(disease)) AS disease, date, casos,
+           row_number() OVER (PARTITION BY geocode, lower(trim(disease)), date
+                              ORDER BY reported_at DESC, casos DESC NULLS LAST) AS rn
+    FROM cases WHERE geocode IS NOT NULL AND date IS NOT NULL) WHERE rn = 1),
+weeks AS (
+  SELECT *, year(date - CAST(dayofweek(date) AS INTEGER) + 3) AS ey,
+         (dayofyear(date - CAST(dayofweek(date) AS INTEGER) + 3) - 1) // 7 + 1 AS ew FROM clean),
+seasons AS (
+  SELECT geocode, disease, date, casos, CAST(CASE WHEN ew >= 41 THEN ey ELSE ey - 1 END AS INTEGER) AS start_year
+  FROM weeks)
+"""
+
+INCIDENCE_RATE_SQL = "WITH " + CLEAN_CASES_SQL + """,
+known AS (
+  SELECT geocode, year, max(population) AS population FROM population
+  WHERE population IS NOT NULL AND population <> 0 GROUP BY geocode, year),
+dengue AS (SELECT geocode, date, casos, year(date) AS year FROM clean WHERE disease = 'dengue')
+SELECT d.geocode, d.date, d.casos,
+       (SELECT k.population FROM known k WHERE k.geocode = d.geocode AND k.year <= d.year
+        ORDER BY k.year DESC LIMIT 1) AS population,
+       coalesce(d.casos * 100000.0 / (SELECT k.population FROM known k WHERE k.geocode = d.geocode
+        AND k.year <= d.year ORDER BY k.year DESC LIMIT 1), 0.0) AS incidence
+FROM dengue d
+"""
+
+ELIGIBLE_SEASONS_SQL = "WITH " + CLEAN_CASES_SQL + """
+SELECT geocode, disease, start_year, CAST(sum(casos) AS BIGINT) AS total_cases, count(*) AS weeks,
+       sum(casos) >= 50 AS eligible
+FROM seasons GROUP BY geocode, disease, start_year
+"""
+
+CUMULATIVE_CASES_SQL = "WITH " + CLEAN_CASES_SQL + """
+SELECT geocode, disease, date, start_year,
+       CAST(row_number() OVER w - 1 AS INTEGER) AS pos, casos,
+       CAST(sum(casos) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cum_cases,
+       CAST(casos - coalesce(lag(casos) OVER w, casos) AS BIGINT) AS weekly_change
+FROM seasons WINDOW w AS (PARTITION BY geocode, disease, start_year ORDER BY date)
+"""
+
+TOP_UNITS_BY_SEASON_SQL = "WITH " + CLEAN_CASES_SQL + """,
+totals AS (SELECT geocode, start_year, CAST(sum(casos) AS BIGINT) AS total_cases FROM seasons
+           WHERE disease = 'dengue' GROUP BY geocode, start_year)
+SELECT start_year, CAST(position AS INTEGER) AS position, geocode, total_cases FROM (
+  SELECT *, row_number() OVER (PARTITION BY start_year ORDER BY total_cases DESC, geocode) AS position
+  FROM totals) WHERE position <= 10
+"""
+
+# Sunday starting epi week 1 of year y: the Sunday on or before 4 January.
+_WEEK1 = "(make_date({y}, 1, 4) - CAST(dayofweek(make_date({y}, 1, 4)) AS INTEGER))"
+
+SEASON_CALENDAR_SQL = f"""
+WITH d AS (SELECT DISTINCT date FROM cases WHERE date IS NOT NULL),
+w AS (SELECT year(date - CAST(dayofweek(date) AS INTEGER) + 3) AS ey,
+             (dayofyear(date - CAST(dayofweek(date) AS INTEGER) + 3) - 1) // 7 + 1 AS ew FROM d),
+years AS (SELECT DISTINCT CAST(CASE WHEN ew >= 41 THEN ey ELSE ey - 1 END AS INTEGER) AS y FROM w),
+sundays AS (
+  SELECT y AS start_year, CAST(unnest(generate_series({_WEEK1.format(y='y')} + 280,
+         {_WEEK1.format(y='y + 1')} + 273, INTERVAL 7 DAY)) AS DATE) AS date FROM years)
+SELECT start_year, CAST(row_number() OVER (PARTITION BY start_year ORDER BY date) - 1 AS INTEGER) AS week_idx,
+       date, CAST(year(date + 3) AS INTEGER) AS epi_year,
+       CAST((dayofyear(date + 3) - 1) // 7 + 1 AS INTEGER) AS epi_week,
+       CAST(start_year AS VARCHAR) || '-' || CAST(start_year + 1 AS VARCHAR) AS season
+FROM sundays
+"""
+
+EPIWEEK_OF_DATE_SQL = """
+WITH r AS (SELECT date, epiweek, date - CAST(dayofweek(date) AS INTEGER) AS sunday FROM cases WHERE date IS NOT NULL),
+e AS (SELECT *, CAST(year(sunday + 3) AS INTEGER) AS epi_year,
+             CAST((dayofyear(sunday + 3) - 1) // 7 + 1 AS INTEGER) AS epi_week FROM r)
+SELECT date, sunday, sunday + 6 AS saturday, epi_year, epi_week, CAST(100 * epi_year + epi_week AS INTEGER) AS yyyyww,
+       count(*) FILTER (WHERE epiweek IS NOT NULL AND epiweek <> 100 * epi_year + epi_week) AS mismatched_rows
+FROM e GROUP BY date, sunday, epi_year, epi_week
+"""
+
+TIME_INDEX_SQL = """
+WITH k AS (SELECT DISTINCT geocode, date FROM cases WHERE date IS NOT NULL),
+d0 AS (SELECT min(date) AS d0 FROM cases)
+SELECT geocode, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST((date - d0) // 7 AS INTEGER) AS time_idx
+FROM k, d0
+"""
+
+SEASONAL_ENCODING_SQL = """
+WITH r AS (
+  SELECT geocode, date,
+         coalesce(epiweek % 100, (dayofyear(date - CAST(dayofweek(date) AS INTEGER) + 3) - 1) // 7 + 1) AS w
+  FROM cases WHERE date IS NOT NULL),
+k AS (SELECT geocode, date, CAST(min(w) AS INTEGER) AS week_of_year FROM r GROUP BY geocode, date),
+c AS (SELECT *, CAST(CASE WHEN week_of_year >= 41 THEN week_of_year - 40 ELSE week_of_year + 12 END AS INTEGER)
+      AS week_cycle FROM k)
+SELECT geocode, date, week_of_year, week_cycle, sin(2 * pi() * week_cycle / 52) AS sin_cycle,
+       cos(2 * pi() * week_cycle / 52) AS cos_cycle FROM c
+"""

@@ -65,3 +65,33 @@ def missing_forecasts(spark: SparkSession, root: str) -> DataFrame:
     if len(teams) > MAX_TEAMS:
         raise ValueError(f"more than {MAX_TEAMS} teams; the team list is too large to expand")
     return dl.missing_forecasts(rows, sorted(teams))
+
+
+# Reference SQL (DuckDB, raw tables registered as views) stating what the jobs above return.
+
+# Ledger: per trimmed (challenge, test, unit) the latest attempt; equal times go to the later status in
+# the order erro < dry_run < invalido < ok.
+UPSERT_UPLOAD_LEDGER_SQL = """
+WITH r AS (
+  SELECT trim(challenge) AS challenge, trim(test) AS test, trim(unit) AS unit, status, msg, logged_at,
+         CASE status WHEN 'erro' THEN 0 WHEN 'dry_run' THEN 1 WHEN 'invalido' THEN 2 WHEN 'ok' THEN 3 ELSE -1 END AS srank
+  FROM upload_log WHERE challenge IS NOT NULL AND test IS NOT NULL AND unit IS NOT NULL)
+SELECT challenge, test, unit, status, msg, logged_at, attempts FROM (
+  SELECT *, row_number() OVER (PARTITION BY challenge, test, unit ORDER BY logged_at DESC, srank DESC) AS rn,
+         count(*) OVER (PARTITION BY challenge, test, unit) AS attempts FROM r)
+WHERE rn = 1
+"""
+
+UPLOAD_STATUS_COUNTS_SQL = f"""
+SELECT challenge, status, count(*) AS entries FROM ({UPSERT_UPLOAD_LEDGER_SQL}) GROUP BY challenge, status
+"""
+
+MISSING_FORECASTS_SQL = """
+WITH units AS (SELECT DISTINCT level, unit FROM forecast_rows),
+teams AS (SELECT DISTINCT team FROM forecast_rows),
+tests AS (SELECT unnest([1, 2, 3, 4]) AS test),
+have AS (SELECT DISTINCT team, level, unit, test FROM forecast_rows)
+SELECT t.team, u.level, u.unit, CAST(s.test AS INTEGER) AS test FROM teams t, units u, tests s
+WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.team = t.team AND h.level = u.level AND h.unit = u.unit
+                  AND h.test = s.test)
+"""

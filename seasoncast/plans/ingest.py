@@ -74,3 +74,34 @@ def read_forecast_submissions(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by ``write_forecast_submissions`` back, keys from the paths."""
     return spark.read.parquet(path).withColumn("test", F.col("test").cast("int")).withColumn(
         "unit", F.col("unit").cast("string"))
+
+
+# Reference SQL (DuckDB, raw tables registered as views) stating what the jobs above return.
+
+INGEST_POPULATION_SQL = """
+WITH known AS (
+  SELECT geocode, year, max(population) AS known FROM population
+  WHERE population IS NOT NULL AND population <> 0 GROUP BY geocode, year),
+span AS (SELECT geocode, min(year) AS lo, max(year) AS hi FROM population
+         WHERE geocode IS NOT NULL AND year IS NOT NULL GROUP BY geocode),
+years AS (SELECT geocode, CAST(unnest(generate_series(lo, hi)) AS INTEGER) AS year FROM span),
+filled AS (
+  SELECT y.geocode, y.year,
+         (SELECT k.known FROM known k WHERE k.geocode = y.geocode AND k.year <= y.year
+          ORDER BY k.year DESC LIMIT 1) AS population,
+         (SELECT k.known FROM known k WHERE k.geocode = y.geocode AND k.year = y.year) AS own
+  FROM years y)
+SELECT geocode, year, population, own IS NULL AND population IS NOT NULL AS filled FROM filled
+"""
+
+INGEST_OCEAN_INDICES_SQL = """
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       avg(enso) AS enso, avg(iod) AS iod, avg(pdo) AS pdo
+FROM ocean WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+INGEST_CLIMATE_SQL = """
+SELECT geocode, date, avg(temp_med) AS temp_med, avg(precip_med) AS precip_med, avg(rel_humid_med) AS rel_humid_med
+FROM (SELECT DISTINCT * FROM climate WHERE geocode IS NOT NULL AND date IS NOT NULL)
+GROUP BY geocode, date
+"""

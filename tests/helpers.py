@@ -6,7 +6,17 @@ import numpy as np
 import pandas as pd
 
 
+def _naive_utc(df: pd.DataFrame) -> pd.DataFrame:
+    """Time-zone-aware timestamp columns as naive UTC (Spark returns session-zone UTC values naive)."""
+    out = df.copy()
+    for c in out.columns:
+        if isinstance(out[c].dtype, pd.DatetimeTZDtype):
+            out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
+    return out
+
+
 def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rtol: float = 1e-6, atol: float = 1e-6) -> None:
+    got, want = _naive_utc(got), _naive_utc(want)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
     cols = list(got.columns)
