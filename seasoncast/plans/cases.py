@@ -218,3 +218,27 @@ c AS (SELECT *, CAST(CASE WHEN week_of_year >= 41 THEN week_of_year - 40 ELSE we
 SELECT geocode, date, week_of_year, week_cycle, sin(2 * pi() * week_cycle / 52) AS sin_cycle,
        cos(2 * pi() * week_cycle / 52) AS cos_cycle FROM c
 """
+
+# Saturday ending EW25 of each backtest's start year (2021 + test).
+_CUTOFFS_SQL = ("SELECT t AS test, " + _WEEK1.format(y="2021 + t") + " + 174 AS cutoff "
+                "FROM (SELECT unnest([1, 2, 3, 4]) AS t)")
+
+HISTORY_AT_CUTOFF_SQL = "WITH " + CLEAN_CASES_SQL + f""",
+dengue AS (SELECT geocode, date, casos FROM clean WHERE disease = 'dengue'),
+cut AS ({_CUTOFFS_SQL}),
+last AS (SELECT c.test, d.geocode, max(d.date) AS last FROM dengue d JOIN cut c ON d.date <= c.cutoff
+         GROUP BY c.test, d.geocode)
+SELECT CAST(c.test AS INTEGER) AS test, d.geocode, d.date, d.casos
+FROM dengue d JOIN cut c ON d.date <= c.cutoff JOIN last l ON l.test = c.test AND l.geocode = d.geocode
+WHERE l.last >= c.cutoff - 6
+"""
+
+STATE_WEEKLY_INCIDENCE_SQL = f"""
+WITH rates AS ({INCIDENCE_RATE_SQL}),
+per AS (SELECT CAST(substr(geocode, 1, 2) AS INTEGER) AS uf_code, date, CAST(sum(casos) AS BIGINT) AS casos,
+               CAST(coalesce(sum(population), 0) AS BIGINT) AS population, count(*) AS reporting_units
+        FROM rates GROUP BY 1, 2)
+SELECT p.uf_code, s.uf, p.date, p.casos, p.population,
+       CASE WHEN p.population <> 0 THEN p.casos * 100000.0 / p.population END AS incidence, p.reporting_units
+FROM per p LEFT JOIN states s ON s.uf_code = p.uf_code
+"""

@@ -95,3 +95,14 @@ SELECT t.team, u.level, u.unit, CAST(s.test AS INTEGER) AS test FROM teams t, un
 WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.team = t.team AND h.level = u.level AND h.unit = u.unit
                   AND h.test = s.test)
 """
+
+PENDING_DELIVERIES_SQL = f"""
+WITH cand AS (SELECT DISTINCT 'dengue_' || level AS challenge, CAST(test AS VARCHAR) AS test, unit
+              FROM forecast_rows WHERE team = 'lagoa'),
+accepted AS (SELECT DISTINCT trim(challenge) AS challenge, trim(test) AS test, trim(unit) AS unit
+             FROM upload_log WHERE trim(status) = 'ok'),
+ledger AS ({UPSERT_UPLOAD_LEDGER_SQL})
+SELECT c.challenge, c.test, c.unit, l.status AS last_status
+FROM cand c LEFT JOIN ledger l ON l.challenge = c.challenge AND l.test = c.test AND l.unit = c.unit
+WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.challenge = c.challenge AND a.test = c.test AND a.unit = c.unit)
+"""

@@ -112,3 +112,68 @@ def team_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 def season_report(spark: SparkSession, root: str, team: str = DELIVERING_TEAM) -> DataFrame:
     """Per city and season for the delivering team: outbreak, scores, peak timing."""
     return rp.season_report(_card(spark, root), team)
+
+
+# Reference SQL (DuckDB, raw tables registered as views) stating what the jobs above return.
+
+OBSERVED_BY_LEVEL_SQL = """
+WITH clean AS (
+  SELECT geocode, date - CAST(dayofweek(date) AS INTEGER) AS sunday, coalesce(casos, 0) AS casos FROM (
+    SELECT geocode, date, casos,
+           row_number() OVER (PARTITION BY geocode, date ORDER BY reported_at DESC, casos DESC NULLS LAST) AS rn
+    FROM cases WHERE lower(trim(disease)) = 'dengue' AND geocode IS NOT NULL AND date IS NOT NULL)
+  WHERE rn = 1)
+SELECT 'city' AS level, geocode AS unit, sunday AS date, CAST(sum(casos) AS BIGINT) AS obs,
+       count(DISTINCT geocode) AS units
+FROM clean GROUP BY geocode, sunday
+UNION ALL
+SELECT 'state', s.uf, c.sunday, CAST(sum(c.casos) AS BIGINT), count(DISTINCT c.geocode)
+FROM clean c JOIN states s ON s.uf_code = TRY_CAST(substr(c.geocode, 1, 2) AS INTEGER)
+GROUP BY s.uf, c.sunday
+"""
+
+_INTERVALS = [("lower_50", "upper_50", 0.5), ("lower_80", "upper_80", 0.2),
+              ("lower_90", "upper_90", 0.1), ("lower_95", "upper_95", 0.05)]
+_QUANTILES = ["lower_95", "lower_90", "lower_80", "lower_50", "pred", "upper_50", "upper_80", "upper_90", "upper_95"]
+
+FORECAST_SCORECARD_SQL = f"""
+WITH fr AS (SELECT DISTINCT * FROM forecast_rows),
+chosen AS (
+  SELECT team, level, unit, test, submission_id FROM (
+    SELECT team, level, unit, test, submission_id,
+           row_number() OVER (PARTITION BY team, level, unit, test
+                              ORDER BY submitted_at DESC, submission_id DESC) AS rn
+    FROM fr) WHERE rn = 1),
+f AS (
+  SELECT DISTINCT fr.submission_id, fr.team, fr.level, fr.unit, fr.test, fr.date, {", ".join("fr." + q for q in _QUANTILES)}
+  FROM fr JOIN chosen USING (team, level, unit, test, submission_id)
+  WHERE {" AND ".join(f"{q} IS NOT NULL AND isfinite({q})" for q in _QUANTILES)}),
+obs AS ({OBSERVED_BY_LEVEL_SQL}),
+w AS (
+  SELECT f.*, CAST(o.obs AS DOUBLE) AS y,
+         ({" + ".join(f"{a / 2} * ({u} - {lo})" for lo, u, a in _INTERVALS)}) / 4.5 AS disp,
+         (0.5 * greatest(CAST(o.obs AS DOUBLE) - pred, 0)
+          {"".join(f" + greatest(CAST(o.obs AS DOUBLE) - {u}, 0)" for lo, u, a in _INTERVALS)}) / 4.5 AS under,
+         (0.5 * greatest(pred - CAST(o.obs AS DOUBLE), 0)
+          {"".join(f" + greatest({lo} - CAST(o.obs AS DOUBLE), 0)" for lo, u, a in _INTERVALS)}) / 4.5 AS over
+  FROM f JOIN obs o ON o.level = f.level AND o.unit = f.unit AND o.date = f.date),
+g AS (
+  SELECT team, level, unit, test, count(*) AS n_weeks, avg(disp + under + over) AS wis, avg(disp) AS disp,
+         avg(under) AS under, avg(over) AS over, avg(y) AS ybar, avg(abs(pred - y)) AS mae,
+         sqrt(avg((pred - y) * (pred - y))) AS rmse, avg(pred - y) AS bias,
+         {", ".join(f"avg(CASE WHEN {lo} <= y AND y <= {u} THEN 1.0 ELSE 0.0 END) AS cov_{round(100 * (1 - a))}"
+                    for lo, u, a in _INTERVALS)},
+         sum(y) AS total_obs, sum(pred) AS total_pred, max(y) AS max_y, max(pred) AS max_p
+  FROM w GROUP BY team, level, unit, test),
+p AS (
+  SELECT w.team, w.level, w.unit, w.test, min(w.date) FILTER (WHERE w.y = g.max_y) AS dy,
+         min(w.date) FILTER (WHERE w.pred = g.max_p) AS dp
+  FROM w JOIN g USING (team, level, unit, test) GROUP BY w.team, w.level, w.unit, w.test)
+SELECT team, level, unit, CAST(test AS INTEGER) AS test, n_weeks, round(wis, 4) AS wis, round(disp, 4) AS disp,
+       round(under, 4) AS under, round(over, 4) AS over, round(wis / greatest(ybar, 1e-9), 4) AS wis_scaled,
+       round(mae, 4) AS mae, round(rmse, 4) AS rmse, round(bias, 4) AS bias, round(cov_50, 4) AS cov_50,
+       round(cov_80, 4) AS cov_80, round(cov_90, 4) AS cov_90, round(cov_95, 4) AS cov_95,
+       CAST((dp - dy) // 7 AS INTEGER) AS peak_err, round(total_obs, 4) AS total_obs,
+       round(total_pred, 4) AS total_pred, round(total_pred / greatest(total_obs, 1e-9), 4) AS total_ratio
+FROM g JOIN p USING (team, level, unit, test)
+"""

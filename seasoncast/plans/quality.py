@@ -46,3 +46,17 @@ def approx_incidence_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def climate_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Weekly temperature and rainfall anomalies against each unit's epi-week mean."""
     return qa.climate_anomalies(read_table(spark, root, "climate", ["geocode", "date", "temp_med", "precip_med"]))
+
+
+# Reference SQL (DuckDB, raw tables registered as views) stating what null_profile returns.
+_PROFILED = {
+    "cases": ["geocode", "date", "epiweek", "casos", "casos_est", "uf", "uf_code", "disease", "reported_at"],
+    "climate": ["geocode", "date", "epiweek", "temp_med", "precip_med", "rel_humid_med"],
+}
+_DOUBLES = {"casos_est", "temp_med", "precip_med", "rel_humid_med"}
+
+NULL_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in _DOUBLES else ''}) AS nulls, "
+    f"count(*) AS rows FROM {t}"
+    for t, cols in _PROFILED.items() for c in cols) + ") WHERE nulls > 0"
