@@ -77,5 +77,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}"
 
 
+def cpu_partitions(spark: SparkSession, per_core: int = 4) -> int:
+    """Partition count for CPU-heavy Python stages: at least ``per_core`` tasks per core.
+
+    Such stages are small in bytes, so the shuffle-partition setting (sized
+    for data volume) can leave cores idle or unbalanced; the larger count wins.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, per_core * spark.sparkContext.defaultParallelism)
+
+
 def env_flag(name: str, default: str = "") -> str:
     return os.environ.get(name, default)
