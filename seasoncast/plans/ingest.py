@@ -27,9 +27,13 @@ def quarantined_cases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_weekly_cases(spark: SparkSession, root: str, out: str, quarantine_out: str) -> None:
-    """Write the clean case table (partitioned by disease) and the quarantined rows."""
+    """Write the clean case table (partitioned by disease) and the quarantined rows.
+
+    Rows are hashed on (disease, geocode), not on the state, so a state with
+    a large share of all units still spreads over many writer tasks.
+    """
     clean, bad = ig.split_weekly_cases(read_table(spark, root, "cases"))
-    (clean.repartition("disease", "uf_code").sortWithinPartitions("geocode", "date")
+    (clean.repartition("disease", "geocode").sortWithinPartitions("geocode", "date")
      .write.mode("overwrite").partitionBy("disease").parquet(out))
     bad.write.mode("overwrite").parquet(quarantine_out)
 
@@ -39,6 +43,11 @@ def ingest_climate(spark: SparkSession, root: str) -> DataFrame:
     return ig.clean_climate(read_table(spark, root, "climate"))
 
 
+def write_climate(spark: SparkSession, root: str, out: str) -> None:
+    """Write the clean climate table, clustered by unit and week within each file."""
+    ingest_climate(spark, root).sortWithinPartitions("geocode", "date").write.mode("overwrite").parquet(out)
+
+
 def ingest_climate_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """One averaged climate forecast per unit and target month."""
     return ig.monthly_forecasts(read_table(spark, root, "climate_forecast"))
