@@ -136,8 +136,9 @@ _INTERVALS = [("lower_50", "upper_50", 0.5), ("lower_80", "upper_80", 0.2),
               ("lower_90", "upper_90", 0.1), ("lower_95", "upper_95", 0.05)]
 _QUANTILES = ["lower_95", "lower_90", "lower_80", "lower_50", "pred", "upper_50", "upper_80", "upper_90", "upper_95"]
 
-FORECAST_SCORECARD_SQL = f"""
-WITH fr AS (SELECT DISTINCT * FROM forecast_rows),
+# Scored weeks: each team's latest submission per forecast, finite rows only, joined to observations.
+_SCORED_WEEKS_CTE = f"""
+fr AS (SELECT DISTINCT * FROM forecast_rows),
 chosen AS (
   SELECT team, level, unit, test, submission_id FROM (
     SELECT team, level, unit, test, submission_id,
@@ -156,7 +157,10 @@ w AS (
           {"".join(f" + greatest(CAST(o.obs AS DOUBLE) - {u}, 0)" for lo, u, a in _INTERVALS)}) / 4.5 AS under,
          (0.5 * greatest(pred - CAST(o.obs AS DOUBLE), 0)
           {"".join(f" + greatest({lo} - CAST(o.obs AS DOUBLE), 0)" for lo, u, a in _INTERVALS)}) / 4.5 AS over
-  FROM f JOIN obs o ON o.level = f.level AND o.unit = f.unit AND o.date = f.date),
+  FROM f JOIN obs o ON o.level = f.level AND o.unit = f.unit AND o.date = f.date)"""
+
+# The scorecard per forecast, unrounded.
+_CARD_CTE = f"""
 g AS (
   SELECT team, level, unit, test, count(*) AS n_weeks, avg(disp + under + over) AS wis, avg(disp) AS disp,
          avg(under) AS under, avg(over) AS over, avg(y) AS ybar, avg(abs(pred - y)) AS mae,
@@ -168,12 +172,84 @@ g AS (
 p AS (
   SELECT w.team, w.level, w.unit, w.test, min(w.date) FILTER (WHERE w.y = g.max_y) AS dy,
          min(w.date) FILTER (WHERE w.pred = g.max_p) AS dp
-  FROM w JOIN g USING (team, level, unit, test) GROUP BY w.team, w.level, w.unit, w.test)
-SELECT team, level, unit, CAST(test AS INTEGER) AS test, n_weeks, round(wis, 4) AS wis, round(disp, 4) AS disp,
-       round(under, 4) AS under, round(over, 4) AS over, round(wis / greatest(ybar, 1e-9), 4) AS wis_scaled,
-       round(mae, 4) AS mae, round(rmse, 4) AS rmse, round(bias, 4) AS bias, round(cov_50, 4) AS cov_50,
-       round(cov_80, 4) AS cov_80, round(cov_90, 4) AS cov_90, round(cov_95, 4) AS cov_95,
-       CAST((dp - dy) // 7 AS INTEGER) AS peak_err, round(total_obs, 4) AS total_obs,
-       round(total_pred, 4) AS total_pred, round(total_pred / greatest(total_obs, 1e-9), 4) AS total_ratio
-FROM g JOIN p USING (team, level, unit, test)
+  FROM w JOIN g USING (team, level, unit, test) GROUP BY w.team, w.level, w.unit, w.test),
+card AS (
+  SELECT team, level, unit, CAST(test AS INTEGER) AS test, n_weeks, wis, disp, under, over,
+         wis / greatest(ybar, 1e-9) AS wis_scaled, mae, rmse, bias, cov_50, cov_80, cov_90, cov_95,
+         CAST((dp - dy) // 7 AS INTEGER) AS peak_err, total_obs, total_pred,
+         total_pred / greatest(total_obs, 1e-9) AS total_ratio
+  FROM g JOIN p USING (team, level, unit, test))"""
+
+_ROUNDED = ["wis", "disp", "under", "over", "wis_scaled", "mae", "rmse", "bias", "cov_50", "cov_80", "cov_90",
+            "cov_95"]
+
+FORECAST_SCORECARD_SQL = ("WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + "\nSELECT team, level, unit, test, n_weeks, "
+                          + ", ".join(f"round({c}, 4) AS {c}" for c in _ROUNDED)
+                          + ", peak_err, round(total_obs, 4) AS total_obs, round(total_pred, 4) AS total_pred, "
+                            "round(total_ratio, 4) AS total_ratio FROM card")
+
+# Sunday starting EW41 of the start year of test t (2021 + t).
+_SEASON_START = ("(make_date(2021 + CAST(test AS INTEGER), 1, 4) - CAST(dayofweek(make_date(2021 + CAST(test AS INTEGER), 1, 4))"
+                 " AS INTEGER) + 280)")
+
+ERROR_BY_HORIZON_SQL = "WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + f"""
+SELECT w.team, w.level, CAST((w.date - {_SEASON_START.replace("test", "w.test")}) // 7 AS INTEGER) AS week_idx,
+       avg(abs(w.pred - w.y) / greatest(g.ybar, 1e-9)) AS scaled_abs_err, count(*) AS weeks
+FROM w JOIN g USING (team, level, unit, test) GROUP BY 1, 2, 3
+"""
+
+CALIBRATION_TABLE_SQL = "WITH " + _SCORED_WEEKS_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT team, {1 - a} AS nominal, avg(CASE WHEN {lo} <= y AND y <= {u} THEN 1.0 ELSE 0.0 END) AS empirical, "
+    f"count(*) AS weeks FROM w GROUP BY team" for lo, u, a in _INTERVALS)
+
+_TAUS = [0.025, 0.05, 0.10, 0.25, 0.5, 0.75, 0.90, 0.95, 0.975]
+
+PINBALL_LOSS_SQL = "WITH " + _SCORED_WEEKS_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT team, {tau} AS tau, avg(greatest({tau} * (y - {c}), ({tau} - 1) * (y - {c}))) AS loss FROM w GROUP BY team"
+    for tau, c in zip(_TAUS, _QUANTILES))
+
+PEAK_ERROR_HISTOGRAM_SQL = "WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + """,
+teams AS (SELECT DISTINCT team FROM card),
+bins AS (SELECT CAST(unnest(range(-20, 20, 2)) AS INTEGER) AS bin_start),
+binned AS (SELECT team, CAST(CASE WHEN peak_err = 20 THEN 18 ELSE floor((peak_err + 20) / 2) * 2 - 20 END AS INTEGER) AS b
+           FROM card WHERE peak_err BETWEEN -20 AND 20)
+SELECT t.team, b.bin_start, count(x.b) AS forecasts
+FROM teams t CROSS JOIN bins b LEFT JOIN binned x ON x.team = t.team AND x.b = b.bin_start
+GROUP BY t.team, b.bin_start
+"""
+
+RANK_UNITS_SQL = "WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + """,
+m AS (SELECT team, level, unit, avg(wis_scaled) AS wis_scaled FROM card GROUP BY team, level, unit),
+r AS (SELECT *, row_number() OVER (PARTITION BY team, level ORDER BY wis_scaled ASC, unit ASC) AS b,
+             row_number() OVER (PARTITION BY team, level ORDER BY wis_scaled DESC, unit ASC) AS wr FROM m)
+SELECT team, level, 'best' AS side, CAST(b AS INTEGER) AS position, unit, wis_scaled FROM r WHERE b <= 5
+UNION ALL
+SELECT team, level, 'worst', CAST(wr AS INTEGER), unit, wis_scaled FROM r WHERE wr <= 5
+"""
+
+SCORE_PIVOT_SQL = "WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT team, level, '{m}' AS measure, "
+    + ", ".join(f"avg({m}) FILTER (WHERE test = {t}) AS s{2021 + t}" for t in (1, 2, 3, 4))
+    + " FROM card GROUP BY team, level" for m in ("wis", "wis_scaled"))
+
+SCORE_SUMMARY_SQL = "WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + """
+SELECT team, level, test, avg(wis) AS wis, avg(disp) AS disp, avg(under) AS under, avg(over) AS over,
+       avg(wis_scaled) AS wis_scaled, avg(cov_95) AS cov_95, count(*) AS forecasts
+FROM card GROUP BY GROUPING SETS ((team, level, test), (team, level), (team))
+"""
+
+TEAM_LEADERBOARD_SQL = "WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + """,
+per_level AS (SELECT level, count(DISTINCT team) AS teams FROM card GROUP BY level),
+common AS (SELECT c.level, c.unit, c.test FROM card c GROUP BY c.level, c.unit, c.test
+           HAVING count(DISTINCT c.team) = (SELECT teams FROM per_level pl WHERE pl.level = c.level)),
+agg AS (SELECT c.level, c.team, avg(c.wis_scaled) AS wis_scaled, avg(c.cov_95) AS cov_95, count(*) AS forecasts
+        FROM card c JOIN common USING (level, unit, test) GROUP BY c.level, c.team)
+SELECT level, team, wis_scaled, cov_95, forecasts,
+       CAST(row_number() OVER (PARTITION BY level ORDER BY wis_scaled, team) AS INTEGER) AS rank FROM agg
+"""
+
+UNIT_REPORT_SQL = "WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + """
+SELECT team, level, unit, avg(wis) AS wis, avg(wis_scaled) AS wis_scaled, avg(cov_95) AS cov_95,
+       avg(abs(peak_err)) AS abs_peak_err, count(*) FILTER (WHERE total_obs >= 50) AS outbreaks, count(*) AS seasons
+FROM card GROUP BY team, level, unit
 """

@@ -20,9 +20,20 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rtol: float = 1e-6,
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
     cols = list(got.columns)
-    key = [c for c in cols if not pd.api.types.is_float_dtype(got[c])] or cols
-    g = got.sort_values(key, kind="stable").reset_index(drop=True)
-    w = want.sort_values(key, kind="stable").reset_index(drop=True)
+    key = [c for c in cols if not pd.api.types.is_float_dtype(got[c])]
+    floats = [c for c in cols if c not in key]
+
+    def ordered(df: pd.DataFrame) -> pd.DataFrame:
+        # Keys first, then rounded floats, so rows with equal keys line up too.
+        tmp = df.copy()
+        sort_cols = []
+        for c in key + floats:
+            name = f"__{c}"
+            tmp[name] = tmp[c].astype(float).round(6) if c in floats else tmp[c].astype(str)
+            sort_cols.append(name)
+        return tmp.sort_values(sort_cols, kind="stable").reset_index(drop=True)[cols]
+
+    g, w = ordered(got), ordered(want)
     for c in cols:
         if pd.api.types.is_float_dtype(g[c]) or pd.api.types.is_float_dtype(w[c]):
             x, y = g[c].astype(float).to_numpy(), w[c].astype(float).to_numpy()
