@@ -242,3 +242,34 @@ SELECT p.uf_code, s.uf, p.date, p.casos, p.population,
        CASE WHEN p.population <> 0 THEN p.casos * 100000.0 / p.population END AS incidence, p.reporting_units
 FROM per p LEFT JOIN states s ON s.uf_code = p.uf_code
 """
+
+OBSERVED_SEASON_PEAKS_SQL = "WITH " + CLEAN_CASES_SQL + """,
+d AS (SELECT geocode, start_year, date, casos FROM seasons WHERE disease = 'dengue'),
+pk AS (SELECT geocode, start_year, max(casos) AS peak_cases FROM d GROUP BY geocode, start_year),
+j AS (SELECT d.*, pk.peak_cases, (pk.peak_cases = 0 OR d.casos >= 0.05 * pk.peak_cases) AS active
+      FROM d JOIN pk USING (geocode, start_year))
+SELECT geocode, start_year, min(date) FILTER (WHERE casos = peak_cases) AS peak_date,
+       CAST(max(peak_cases) AS BIGINT) AS peak_cases, min(date) FILTER (WHERE active) AS onset,
+       max(date) FILTER (WHERE active) AS end_date,
+       CAST((max(date) FILTER (WHERE active) - min(date) FILTER (WHERE active)) // 7 AS INTEGER) AS duration_weeks
+FROM j GROUP BY geocode, start_year
+"""
+
+STATE_COVERAGE_SQL = "WITH " + CLEAN_CASES_SQL + """,
+t AS (SELECT geocode, start_year, sum(casos) AS total FROM seasons WHERE disease = 'dengue'
+      GROUP BY geocode, start_year),
+u AS (SELECT TRY_CAST(substr(geocode, 1, 2) AS INTEGER) AS uf_code, count(*) AS units FROM municipalities GROUP BY 1)
+SELECT TRY_CAST(substr(t.geocode, 1, 2) AS INTEGER) AS uf_code, t.start_year, coalesce(max(u.units), 0) AS units,
+       count(DISTINCT t.geocode) AS reporting, count(DISTINCT t.geocode) FILTER (WHERE t.total >= 50) AS eligible
+FROM t LEFT JOIN u ON u.uf_code = TRY_CAST(substr(t.geocode, 1, 2) AS INTEGER)
+GROUP BY 1, 2
+"""
+
+TRAILING_WINDOWS_SQL = "WITH " + CLEAN_CASES_SQL + """
+SELECT geocode, date, w AS window FROM (
+  SELECT geocode, date,
+         array_agg(casos) OVER (PARTITION BY geocode ORDER BY date ROWS BETWEEN 52 PRECEDING AND CURRENT ROW) AS w,
+         row_number() OVER (PARTITION BY geocode ORDER BY date) AS rn
+  FROM clean WHERE disease = 'dengue')
+WHERE rn >= 53
+"""

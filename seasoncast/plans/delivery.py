@@ -106,3 +106,41 @@ SELECT c.challenge, c.test, c.unit, l.status AS last_status
 FROM cand c LEFT JOIN ledger l ON l.challenge = c.challenge AND l.test = c.test AND l.unit = c.unit
 WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.challenge = c.challenge AND a.test = c.test AND a.unit = c.unit)
 """
+
+_QUANTILES = ["lower_95", "lower_90", "lower_80", "lower_50", "pred", "upper_50", "upper_80", "upper_90", "upper_95"]
+_WEEK1 = "(make_date({y}, 1, 4) - CAST(dayofweek(make_date({y}, 1, 4)) AS INTEGER))"
+
+# A forecast is keyed by (submission_id, team, level, unit, test), so a reused id never mixes forecasts.
+VALIDATE_FORECASTS_SQL = f"""
+WITH fr AS (SELECT *, CAST(test AS INTEGER) AS t FROM forecast_rows),
+s AS (SELECT DISTINCT submission_id, team, level, unit, t FROM fr),
+season AS (
+  SELECT s.submission_id, s.team, s.level, s.unit, s.t,
+         CAST(unnest(generate_series({_WEEK1.format(y="2021 + s.t")} + 280,
+         {_WEEK1.format(y="2022 + s.t")} + 273, INTERVAL 7 DAY)) AS DATE) AS date FROM s),
+have AS (SELECT DISTINCT submission_id, team, level, unit, t, date FROM fr),
+r1 AS (SELECT DISTINCT submission_id, team, level, unit, t FROM (
+         (SELECT * FROM season EXCEPT SELECT * FROM have) UNION ALL (SELECT * FROM have EXCEPT SELECT * FROM season))),
+gaps AS (SELECT submission_id, team, level, unit, t,
+                date - lag(date) OVER (PARTITION BY submission_id, team, level, unit, t ORDER BY date) AS gap FROM have),
+g AS (SELECT submission_id, team, level, unit, t, bool_or(gap <> 7) AS bad FROM gaps GROUP BY ALL),
+r AS (
+  SELECT submission_id, team, level, unit, t,
+         bool_or(dayofweek(date) <> 0) AS r2,
+         count(*) > count(DISTINCT date) AS r4,
+         bool_or({" OR ".join(f"{q} IS NULL OR isnan({q})" for q in _QUANTILES)}) AS r5,
+         bool_or({" OR ".join(f"{q} < 0" for q in _QUANTILES)}) AS r6,
+         bool_or({" OR ".join(f"isinf({q})" for q in _QUANTILES)}
+                 OR {" OR ".join(f"{b} < {a} - 1e-9" for a, b in zip(_QUANTILES, _QUANTILES[1:]))}) AS r7
+  FROM fr GROUP BY submission_id, team, level, unit, t),
+flags AS (
+  SELECT r.*, r1.submission_id IS NOT NULL AS r1, coalesce(g.bad, FALSE) AS r3
+  FROM r LEFT JOIN r1 USING (submission_id, team, level, unit, t) LEFT JOIN g USING (submission_id, team, level, unit, t))
+SELECT submission_id, team, level, unit, t AS test,
+       NOT (r1 OR r2 OR r3 OR r4 OR coalesce(r5, FALSE) OR coalesce(r6, FALSE) OR coalesce(r7, FALSE)) AS ok,
+       CAST(list_filter([CASE WHEN r1 THEN 1 END, CASE WHEN r2 THEN 2 END, CASE WHEN r3 THEN 3 END,
+                         CASE WHEN r4 THEN 4 END, CASE WHEN coalesce(r5, FALSE) THEN 5 END,
+                         CASE WHEN coalesce(r6, FALSE) THEN 6 END, CASE WHEN coalesce(r7, FALSE) THEN 7 END],
+                        lambda x: x IS NOT NULL) AS INTEGER[]) AS errors
+FROM flags
+"""

@@ -114,3 +114,36 @@ SELECT geocode, date, avg(temp_med) AS temp_med, avg(precip_med) AS precip_med,
 FROM (SELECT DISTINCT * FROM climate WHERE geocode IS NOT NULL AND date IS NOT NULL)
 GROUP BY geocode, date
 """
+
+_QUANTILES = ["lower_95", "lower_90", "lower_80", "lower_50", "pred", "upper_50", "upper_80", "upper_90", "upper_95"]
+
+INGEST_FORECAST_SUBMISSIONS_SQL = f"""
+WITH chosen AS (
+  SELECT team, level, unit, test, submission_id FROM (
+    SELECT team, level, unit, test, submission_id,
+           row_number() OVER (PARTITION BY team, level, unit, test ORDER BY submitted_at DESC, submission_id DESC) AS rn
+    FROM forecast_rows) WHERE rn = 1),
+r AS (SELECT DISTINCT fr.* FROM forecast_rows fr JOIN chosen USING (team, level, unit, test, submission_id)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY team, level, unit, test, date
+                               ORDER BY pred DESC NULLS LAST,
+                               {", ".join(q + " DESC NULLS LAST" for q in _QUANTILES if q != "pred")}) AS rn
+  FROM r)
+SELECT team, level, unit, CAST(test AS INTEGER) AS test, date, submission_id, {", ".join(_QUANTILES)}
+FROM ranked WHERE rn = 1
+"""
+
+# Issue month written as YYYY-MM, YYYY-MM-DD or YYYY/MM/DD.
+_ISSUE = r"'^\s*(\d{4})[-/](\d{1,2})([-/]\d{1,2})?\s*$'"
+
+INGEST_CLIMATE_FORECASTS_SQL = f"""
+WITH p AS (
+  SELECT geocode, forecast_months_ahead AS lead, temp_med, umid_med, precip_tot,
+         TRY_CAST(regexp_extract(reference_month, {_ISSUE}, 1) AS INTEGER) AS y,
+         TRY_CAST(regexp_extract(reference_month, {_ISSUE}, 2) AS INTEGER) AS m
+  FROM climate_forecast WHERE regexp_matches(reference_month, {_ISSUE}) AND forecast_months_ahead IS NOT NULL),
+t AS (SELECT *, CAST(make_date(y, m, 1) + to_months(lead) AS DATE) AS target FROM p WHERE m BETWEEN 1 AND 12)
+SELECT geocode, CAST(year(target) AS INTEGER) AS year, CAST(month(target) AS INTEGER) AS month,
+       avg(temp_med) AS forecast_temp_med, avg(umid_med) AS forecast_umid_med, avg(precip_tot) AS forecast_precip_tot
+FROM t GROUP BY 1, 2, 3
+"""

@@ -60,3 +60,19 @@ NULL_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in _DOUBLES else ''}) AS nulls, "
     f"count(*) AS rows FROM {t}"
     for t, cols in _PROFILED.items() for c in cols) + ") WHERE nulls > 0"
+
+PANEL_PROFILE_SQL = """
+SELECT lower(trim(disease)) AS disease, count(*) AS rows, min(date) AS min_date, max(date) AS max_date,
+       count(DISTINCT geocode) AS units, median(casos) AS median_casos,
+       count(*) FILTER (WHERE casos IS NULL) AS null_casos
+FROM cases GROUP BY 1
+"""
+
+LATE_REPORT_AUDIT_SQL = """
+WITH r AS (
+  SELECT TRY_CAST(substr(geocode, 1, 2) AS INTEGER) AS uf_code, date,
+         CAST(floor((epoch(reported_at) - epoch(CAST(date AS TIMESTAMP))) / 86400) AS INTEGER) AS delay
+  FROM cases WHERE date IS NOT NULL AND reported_at IS NOT NULL)
+SELECT uf_code, date, count(*) AS rows, count(*) FILTER (WHERE delay > 14) AS late_rows, max(delay) AS max_delay_days
+FROM r GROUP BY uf_code, date
+"""

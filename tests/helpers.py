@@ -7,11 +7,13 @@ import pandas as pd
 
 
 def _naive_utc(df: pd.DataFrame) -> pd.DataFrame:
-    """Time-zone-aware timestamp columns as naive UTC (Spark returns session-zone UTC values naive)."""
+    """Time-zone-aware timestamps as naive UTC (Spark returns session-zone UTC values naive); arrays as tuples."""
     out = df.copy()
     for c in out.columns:
         if isinstance(out[c].dtype, pd.DatetimeTZDtype):
             out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        elif out[c].dtype == object:
+            out[c] = out[c].map(lambda v: tuple(np.asarray(v).tolist()) if isinstance(v, (list, np.ndarray)) else v)
     return out
 
 
