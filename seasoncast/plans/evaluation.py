@@ -253,3 +253,48 @@ SELECT team, level, unit, avg(wis) AS wis, avg(wis_scaled) AS wis_scaled, avg(co
        avg(abs(peak_err)) AS abs_peak_err, count(*) FILTER (WHERE total_obs >= 50) AS outbreaks, count(*) AS seasons
 FROM card GROUP BY team, level, unit
 """
+
+_EPIWEEK = "CAST((dayofyear({d} + 3) - 1) // 7 + 1 AS INTEGER)"
+
+SEASON_REPORT_SQL = "WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + f"""
+SELECT c.unit, CAST(2021 + c.test AS VARCHAR) || '-' || CAST(2022 + c.test AS VARCHAR) AS season,
+       c.total_obs >= 50 AS outbreak, round(c.wis, 4) AS wis, round(c.wis_scaled, 4) AS wis_scaled,
+       round(c.cov_95, 4) AS cov_95, c.peak_err, round(c.total_ratio, 4) AS total_ratio,
+       {_EPIWEEK.format(d="p.dy")} AS peak_epiweek_obs, {_EPIWEEK.format(d="p.dp")} AS peak_epiweek_pred
+FROM card c JOIN p ON p.team = c.team AND p.level = c.level AND p.unit = c.unit AND p.test = c.test
+WHERE c.team = 'lagoa' AND c.level = 'city'
+"""
+
+SKILL_REPORT_SQL = "WITH " + _SCORED_WEEKS_CTE + "," + _CARD_CTE + f""",
+per AS (
+  SELECT w.team, w.level, w.unit, w.test,
+         CASE WHEN sum(y) <> 0 THEN sum(abs(pred - y)) / sum(y) END AS wape,
+         CASE WHEN var_pop(y) * count(*) <> 0 THEN 1 - sum((pred - y) * (pred - y)) / (var_pop(y) * count(*)) END AS nse,
+         CASE WHEN var_pop(y) > 0 AND var_pop(pred) > 0 THEN corr(pred, y) END AS pearson,
+         ({" + ".join(f"abs(avg(CASE WHEN {lo} <= y AND y <= {u} THEN 1.0 ELSE 0.0 END) - {1 - a})"
+                      for lo, u, a in _INTERVALS)}) / 4 AS calib_err
+  FROM w GROUP BY w.team, w.level, w.unit, w.test),
+j AS (SELECT per.*, abs(card.peak_err) AS ape FROM per JOIN card USING (team, level, unit, test)),
+m AS (SELECT team, level, unit, median(wape) AS wape, median(nse) AS nse, median(pearson) AS pearson,
+             median(calib_err) AS calib_err, median(ape) AS abs_peak_err, count(*) AS seasons
+      FROM j GROUP BY team, level, unit)
+SELECT *, CAST(row_number() OVER (PARTITION BY team, level ORDER BY wape ASC NULLS LAST, unit) AS INTEGER) AS rank
+FROM m
+"""
+
+_CARD_ROUNDED = "(" + FORECAST_SCORECARD_SQL + ")"
+_EXTREMES = [("min_wis_scaled", "wis_scaled", "ASC"), ("max_wis_scaled", "wis_scaled", "DESC"),
+             ("min_cov_95", "cov_95", "ASC"), ("max_abs_peak_err", "abs(peak_err)", "DESC"),
+             ("max_under", "under", "DESC"), ("max_over", "over", "DESC"), ("max_total_obs", "total_obs", "DESC")]
+
+EXTREME_CASES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{name}' AS criterion, team, level, unit, test, CAST({expr} AS DOUBLE) AS value "
+    f"FROM {_CARD_ROUNDED} WHERE {expr} IS NOT NULL ORDER BY {expr} {order}, team, level, unit, test LIMIT 1)"
+    for name, expr, order in _EXTREMES)
+
+UNIT_SEASON_MATRIX_SQL = f"""
+WITH c AS {_CARD_ROUNDED},
+m AS (SELECT team, level, unit, {", ".join(f"max(wis_scaled) FILTER (WHERE test = {t}) AS s{2021 + t}" for t in (1, 2, 3, 4))},
+             avg(wis_scaled) AS mean_scaled FROM c GROUP BY team, level, unit)
+SELECT *, CAST(row_number() OVER (PARTITION BY team, level ORDER BY mean_scaled, unit) AS INTEGER) AS row_order FROM m
+"""

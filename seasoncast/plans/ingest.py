@@ -147,3 +147,19 @@ SELECT geocode, CAST(year(target) AS INTEGER) AS year, CAST(month(target) AS INT
        avg(temp_med) AS forecast_temp_med, avg(umid_med) AS forecast_umid_med, avg(precip_tot) AS forecast_precip_tot
 FROM t GROUP BY 1, 2, 3
 """
+
+INGEST_WEEKLY_CASES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM cases),
+good AS (
+  SELECT geocode, lower(trim(disease)) AS disease, date, casos, casos_est, reported_at FROM r
+  WHERE lower(trim(disease)) IN ('dengue', 'chikungunya') AND regexp_full_match(geocode, '[0-9]{7}')
+    AND date IS NOT NULL AND dayofweek(date) = 0 AND (casos IS NULL OR casos >= 0)),
+w AS (
+  SELECT *, row_number() OVER (PARTITION BY geocode, disease, date
+                               ORDER BY reported_at DESC, casos DESC NULLS LAST, casos_est DESC NULLS LAST) AS rn
+  FROM good)
+SELECT geocode, disease, date, CAST(year(date + 3) AS INTEGER) AS epi_year,
+       CAST((dayofyear(date + 3) - 1) // 7 + 1 AS INTEGER) AS epi_week, casos, casos_est,
+       CAST(substr(geocode, 1, 2) AS INTEGER) AS uf_code, reported_at
+FROM w WHERE rn = 1
+"""

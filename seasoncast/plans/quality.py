@@ -76,3 +76,33 @@ WITH r AS (
 SELECT uf_code, date, count(*) AS rows, count(*) FILTER (WHERE delay > 14) AS late_rows, max(delay) AS max_delay_days
 FROM r GROUP BY uf_code, date
 """
+
+CASE_DATA_QUALITY_SQL = """
+WITH c AS (SELECT *, TRY_CAST(substr(geocode, 1, 2) AS INTEGER) AS ufc, lower(trim(disease)) AS nd FROM cases),
+base AS (SELECT ufc, count(*) AS rows, count(*) FILTER (WHERE disease <> nd) AS label_variants,
+                count(*) FILTER (WHERE casos IS NULL) AS null_casos FROM c GROUP BY ufc),
+d AS (SELECT DISTINCT * FROM c),
+rep AS (SELECT ufc, count(*) AS distinct_rows FROM d GROUP BY ufc),
+rev AS (SELECT ufc, count(*) AS revised_keys FROM (
+          SELECT ufc, geocode, nd, date FROM d GROUP BY ufc, geocode, nd, date HAVING count(*) > 1) GROUP BY ufc),
+span AS (SELECT ufc, geocode, nd, min(date) AS lo, max(date) AS hi FROM c WHERE date IS NOT NULL GROUP BY ufc, geocode, nd),
+sundays AS (SELECT ufc, geocode, nd, CAST(unnest(generate_series(lo + CAST((7 - dayofweek(lo)) % 7 AS INTEGER), hi,
+                   INTERVAL 7 DAY)) AS DATE) AS date FROM span),
+miss AS (SELECT s.ufc, count(*) AS missing_weeks FROM sundays s
+         WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.geocode IS NOT DISTINCT FROM s.geocode
+                           AND c.nd IS NOT DISTINCT FROM s.nd AND c.date = s.date)
+         GROUP BY s.ufc)
+SELECT b.ufc AS uf_code, b.rows, b.rows - rep.distinct_rows AS exact_repeats, coalesce(rev.revised_keys, 0) AS revised_keys,
+       b.label_variants, b.null_casos, coalesce(miss.missing_weeks, 0) AS missing_weeks
+FROM base b JOIN rep ON rep.ufc IS NOT DISTINCT FROM b.ufc
+LEFT JOIN rev ON rev.ufc IS NOT DISTINCT FROM b.ufc LEFT JOIN miss ON miss.ufc IS NOT DISTINCT FROM b.ufc
+"""
+
+CLIMATE_ANOMALIES_SQL = """
+WITH c AS (SELECT geocode, date, avg(temp_med) AS t, avg(precip_med) AS p FROM climate
+           WHERE geocode IS NOT NULL AND date IS NOT NULL GROUP BY geocode, date),
+e AS (SELECT *, CAST((dayofyear(date - CAST(dayofweek(date) AS INTEGER) + 3) - 1) // 7 + 1 AS INTEGER) AS ew FROM c),
+clim AS (SELECT geocode, ew, avg(t) AS ct, avg(p) AS cp FROM e GROUP BY geocode, ew)
+SELECT e.geocode, e.date, e.ew AS epi_week, e.t - clim.ct AS temp_anom, e.p - clim.cp AS precip_anom
+FROM e JOIN clim USING (geocode, ew)
+"""
