@@ -273,3 +273,34 @@ SELECT geocode, date, w AS window FROM (
   FROM clean WHERE disease = 'dengue')
 WHERE rn >= 53
 """
+
+# Dense weekly dengue series (gaps and nulls take the last earlier value) and samples of up to 52 past weeks.
+LOOKBACK_SAMPLES_SQL = """
+WITH clean AS (
+  SELECT geocode, date - CAST(dayofweek(date) AS INTEGER) AS date, casos FROM (
+    SELECT geocode, date, casos,
+           row_number() OVER (PARTITION BY geocode, date ORDER BY reported_at DESC, casos DESC NULLS LAST) AS rn
+    FROM cases WHERE lower(trim(disease)) = 'dengue' AND geocode IS NOT NULL AND date IS NOT NULL)
+  WHERE rn = 1),
+span AS (SELECT geocode, min(date) AS lo, max(date) AS hi FROM clean GROUP BY geocode),
+grid AS (SELECT geocode, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS date FROM span),
+dense AS (
+  SELECT g.geocode, g.date,
+         last_value(c.casos IGNORE NULLS) OVER (PARTITION BY g.geocode ORDER BY g.date
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS casos
+  FROM grid g LEFT JOIN clean c USING (geocode, date)),
+s AS (
+  SELECT geocode, date AS target_date, casos AS target,
+         array_agg(casos) OVER (PARTITION BY geocode ORDER BY date ROWS BETWEEN 52 PRECEDING AND 1 PRECEDING) AS history,
+         row_number() OVER (PARTITION BY geocode ORDER BY date) - 1 AS earlier
+  FROM dense)
+SELECT geocode, target_date, target, history, CAST(len(history) AS INTEGER) AS length FROM s WHERE earlier >= 20
+"""
+
+TEMPORAL_SPLIT_SQL = "WITH samples AS (" + LOOKBACK_SAMPLES_SQL + """),
+m AS (SELECT geocode, max(target_date) AS last FROM samples GROUP BY geocode),
+g AS (SELECT max(target_date) AS latest FROM samples)
+SELECT s.geocode, s.target_date, CASE WHEN s.target_date = m.last THEN 'valid' ELSE 'train' END AS split
+FROM samples s JOIN m USING (geocode), g
+WHERE s.target_date = m.last OR s.target_date < g.latest
+"""

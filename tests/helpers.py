@@ -13,10 +13,25 @@ def _naive_utc(df: pd.DataFrame) -> pd.DataFrame:
         if isinstance(out[c].dtype, pd.DatetimeTZDtype):
             out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
         elif out[c].dtype == object:
-            out[c] = out[c].map(lambda v: tuple(np.asarray(v).tolist()) if isinstance(v, (list, np.ndarray)) else v)
+            out[c] = out[c].map(lambda v: _as_tuple(v) if isinstance(v, (list, tuple, np.ndarray)) else v)
     return out
 
 
+def _as_tuple(values) -> tuple:
+    """Array cell as a tuple of floats with None for missing elements (null or NaN)."""
+    out = []
+    for x in list(values):
+        if x is None or x is np.ma.masked or (isinstance(x, float) and np.isnan(x)):
+            out.append(None)
+        elif isinstance(x, (bool, np.bool_)):
+            out.append(bool(x))
+        elif isinstance(x, (int, float, np.integer, np.floating)):
+            out.append(float(x))
+        else:
+            out.append(x)
+    return tuple(out)
+
+
 def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rtol: float = 1e-6, atol: float = 1e-6) -> None:
     got, want = _naive_utc(got), _naive_utc(want)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
