@@ -36,13 +36,24 @@ def population_as_of(keys: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def incidence(dengue: DataFrame, population: DataFrame) -> DataFrame:
-    """Weekly cases per 100,000 people; 0 when the population is unknown."""
-    with_year = dengue.withColumn("year", F.year("date"))
-    pop = population_as_of(with_year, population)
-    joined = with_year.join(pop, ["geocode", "year"], "left")
+    """Weekly cases per 100,000 people; 0 when the population is unknown.
+
+    Each case week takes the known population of its year, else of the
+    nearest earlier year. Known yearly values and case weeks are unioned and
+    one window per unit, ordered by year with the yearly value first, carries
+    the last value forward; the case table is read once and shuffled once,
+    by unit, and a unit's rows (weeks plus years) are calendar-bounded.
+    """
+    weeks = dengue.select("geocode", "date", "casos", F.year("date").alias("year"),
+                          F.lit(None).cast("bigint").alias("population"), F.lit(1).alias("_kind"))
+    known = known_population(population).select(
+        "geocode", F.lit(None).cast("date").alias("date"), F.lit(None).cast("bigint").alias("casos"), "year",
+        "population", F.lit(0).alias("_kind"))
+    w = Window.partitionBy("geocode").orderBy("year", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    filled = weeks.unionByName(known).withColumn("population", F.last("population", ignorenulls=True).over(w))
     rate = F.when(F.col("population").isNotNull() & (F.col("population") != 0),
                   F.col("casos") * F.lit(100000.0) / F.col("population")).otherwise(F.lit(0.0))
-    return joined.select("geocode", "date", "casos", "population", rate.alias("incidence"))
+    return filled.filter(F.col("_kind") == 1).select("geocode", "date", "casos", "population", rate.alias("incidence"))
 
 
 def state_weekly_incidence(rates: DataFrame, states: DataFrame) -> DataFrame:

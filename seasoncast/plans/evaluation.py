@@ -68,9 +68,18 @@ def peak_error_histogram(spark: SparkSession, root: str) -> DataFrame:
     return rp.peak_error_histogram(_card(spark, root))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Materialise a small table that a report reads several times, in the shared checkpoint folder.
+
+    Each branch of such a report prunes different columns, so Spark would
+    otherwise rebuild the scorecard, and rescan the case table, per branch.
+    """
+    return df.checkpoint(eager=True)
+
+
 def rank_units(spark: SparkSession, root: str) -> DataFrame:
     """Five best and five worst units per team and level."""
-    return rp.rank_units(_card(spark, root))
+    return rp.rank_units(_stored(_card(spark, root)))
 
 
 def extreme_cases(spark: SparkSession, root: str) -> DataFrame:
@@ -100,13 +109,13 @@ def unit_report(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_report(spark: SparkSession, root: str) -> DataFrame:
     """Units ranked by point-forecast skill."""
-    weeks = _weeks(spark, root)
+    weeks = _stored(_weeks(spark, root))
     return rp.skill_report(weeks, ev.scorecard(weeks))
 
 
 def team_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Teams ranked per level over the forecasts they share."""
-    return rp.team_leaderboard(_card(spark, root))
+    return rp.team_leaderboard(_stored(_card(spark, root)))
 
 
 def season_report(spark: SparkSession, root: str, team: str = DELIVERING_TEAM) -> DataFrame:
