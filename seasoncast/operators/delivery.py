@@ -129,7 +129,7 @@ def outbox(pending_rows: DataFrame, forecast_rows: DataFrame, states: DataFrame,
     item = F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"), *[F.col(c) for c in QUANTILE_COLUMNS])
     payload = payload_rows.groupBy("level", "unit", "test").agg(
         F.countDistinct("date").alias("n_rows"),
-        F.to_json(F.array_sort(F.collect_list(item))).alias("payload"))
+        F.to_json(F.array_sort(F.collect_list(item)), {"ignoreNullFields": "false"}).alias("payload"))
     per_forecast = payload.join(check.select("level", "unit", "test", "ok", "errors"),
                                 ["level", "unit", "test"], "inner").withColumn(
         "test", F.col("test").cast("string"))
