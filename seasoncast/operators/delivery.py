@@ -161,6 +161,8 @@ def missing_forecasts(forecast_rows: DataFrame, teams: list[str], tests=(1, 2, 3
     team. ``teams`` is the small, size-checked list of team names, expanded
     with ``explode`` rather than a cross join.
     """
+    if not teams:
+        return forecast_rows.select("team", "level", "unit", F.col("test").cast("int")).filter(F.lit(False))
     units = forecast_rows.select("level", "unit").distinct()
     expected = units.select(
         "level", "unit", F.explode(F.array(*[F.lit(t) for t in tests])).alias("test")).select(

@@ -13,7 +13,7 @@ from seasoncast.operators import delivery as dl
 from seasoncast.sources.tables import read_table
 
 DELIVERING_TEAM = "lagoa"
-MAX_TEAMS = 10000  # bound on the team list expanded in missing_forecasts
+TEAM_CHUNK = 10000  # teams expanded per pass in missing_forecasts
 
 
 def validate_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -59,12 +59,19 @@ def record_outbox(spark: SparkSession, root: str, log_out: str) -> DataFrame:
 
 
 def missing_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Expected unit and backtest pairs for which a team submitted no forecast."""
+    """Expected unit and backtest pairs for which a team submitted no forecast.
+
+    The team names (one per submitting team) are expanded in chunks of
+    ``TEAM_CHUNK``, each a bounded literal array, so every team is covered
+    without a cross join.
+    """
     rows = read_table(spark, root, "forecast_rows", ["team", "level", "unit", "test"])
-    teams = [r[0] for r in rows.select("team").distinct().limit(MAX_TEAMS + 1).collect()]
-    if len(teams) > MAX_TEAMS:
-        raise ValueError(f"more than {MAX_TEAMS} teams; the team list is too large to expand")
-    return dl.missing_forecasts(rows, sorted(teams))
+    teams = sorted(r[0] for r in rows.select("team").distinct().collect())
+    chunks = [teams[i:i + TEAM_CHUNK] for i in range(0, len(teams), TEAM_CHUNK)] or [[]]
+    out = dl.missing_forecasts(rows, chunks[0])
+    for chunk in chunks[1:]:
+        out = out.unionByName(dl.missing_forecasts(rows, chunk))
+    return out
 
 
 # Reference SQL (DuckDB, raw tables registered as views) stating what the jobs above return.
