@@ -97,3 +97,17 @@ def test_training_starts_at_the_baseline(spark, small):
     for t in qm.TARGETS:
         lo, hi = {"alpha": (0.001, 0.999), "beta": (1e-6, np.inf), "peak_week": (1, 53)}.get(t, (0, np.inf))
         assert np.allclose(scored[t], np.clip(base[t], lo, hi), rtol=1e-9, atol=1e-9)
+
+
+def test_stored_fits_give_the_same_predictions(spark, small, predictions):
+    from seasoncast.plans import fitting as pf
+    from seasoncast.session import scratch_path
+    path = scratch_path(spark, "stored-season-fits")
+    pf.write_season_curves(spark, small, path)
+    again = pm.predict_parameter_quantiles(spark, small, fits_path=path).toPandas()
+    key = ["test", "geocode", "q"]
+    a = predictions.sort_values(key).reset_index(drop=True)
+    b = again.sort_values(key).reset_index(drop=True)
+    assert a[key].equals(b[key])
+    for t in qm.TARGETS:
+        assert np.allclose(a[t], b[t], rtol=1e-12, atol=1e-12)
