@@ -75,7 +75,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         own = windows.where(F.pmod("key", F.lit(passes)) == part) if passes > 1 else windows
         found = keyed.join(F.broadcast(own), F.col("place_key") == F.col("key"), "left")
         # Compared after the join: as a join key the words would be cut out at every position.
-        same = F.coalesce(F.slice("words", F.col("at") + 1, F.col("span")) == F.col("window"), F.lit(False))
+        same = F.coalesce(F.col("window") == F.slice("words", F.col("at") + 1, F.col("span")), F.lit(False))
         hit = found.withColumn("same", same).where(F.col("same") | (F.col("at") == 0))
         return hit.select("doc_id", "text_hash", F.size("words").alias("n_words"), F.when(F.col("same"), F.struct("at", "length")).alias("hit"), F.when(F.col("same"), F.col("items")).alias("items"))
 
