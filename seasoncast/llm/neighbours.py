@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seasoncast.llm.tables import table
+from seasoncast.llm.tables import sample_rows, table
 from seasoncast.session import scratch_path
 
 NEAREST = 5
@@ -45,10 +45,10 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def nearest_in_sample(vectors: np.ndarray, k: int) -> np.ndarray:
     """Indices of each unit vector's ``k`` nearest others."""
     out = []
-    for start in range(0, len(vectors), 1024):
-        likeness = vectors[start : start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        likeness = vectors[start : start + 256] @ vectors.T
         likeness[np.arange(len(likeness)), np.arange(start, start + len(likeness))] = -2
-        out.append(np.argpartition(-likeness, min(k, len(vectors) - 1) - 1, axis=1)[:, :k])
+        out.append(np.argpartition(likeness, len(vectors) - k, axis=1)[:, -k:])
     return np.concatenate(out)
 
 
@@ -109,7 +109,7 @@ def route(vectors: np.ndarray, weights: np.ndarray, probes: int) -> np.ndarray:
 
 def learn_partitions(sample: np.ndarray, parts: int, nearest: int = NEAREST, recall: float = RECALL) -> tuple[np.ndarray, int]:
     """The classifier's weights, and the number of parts that a query must visit."""
-    vectors = unit(sample)
+    vectors = unit(sample).astype(np.float32)
     if parts == 1 or len(vectors) <= max(parts, LINKS):
         return np.zeros((sample.shape[1] + 1, 1)), 1
     links = nearest_in_sample(vectors, LINKS)
@@ -167,7 +167,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, nearest: int = NEARE
     grouped.select(F.element_at("ids", 1).alias("head"), "ids", "vector").write.parquet(f"{out}/distinct")
     distinct = spark.read.parquet(f"{out}/distinct")
     total = distinct.count()
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toPandas()["vector"]
+    sample = sample_rows(distinct.select("head", "vector"), "head", SAMPLE).orderBy("head").toPandas()["vector"]
     parts = min(MOST_PARTS, 1 << max(0, total // PER_PART).bit_length())
     weights, probes = learn_partitions(np.stack(sample), parts, nearest)
 

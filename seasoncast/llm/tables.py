@@ -16,6 +16,17 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def sample_rows(rows: DataFrame, id_col: str, size: int) -> DataFrame:
+    """At most ``size`` rows, the same at every run: those whose id has the least hash.
+
+    Ids are chosen first, so that the driver never gets other rows' content from
+    every task. Rows without an id are not chosen, and of rows that repeat an id
+    all are.
+    """
+    chosen = rows.select(F.col(id_col).alias("__chosen")).dropna().distinct().orderBy(F.xxhash64("__chosen"), "__chosen").limit(size)
+    return rows.join(F.broadcast(chosen), rows[id_col] == chosen["__chosen"], "left_semi")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays as it is."""
     return F.translate(text, UPPER, UPPER.lower())
