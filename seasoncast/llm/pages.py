@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasoncast.llm.tables import table
+from seasoncast.llm.tables import sample_rows, table
 
 #: Pages that train the model, and the longest page taken for it, in characters.
 TRAINING_PAGES = 400
@@ -211,7 +211,8 @@ def main_text(html: str, model: ChainModel) -> str:
 def training_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> list[str]:
     """A sample of at most TRAINING_PAGES pages, the same at every run."""
     usable = pages.where(F.length(html_col).between(1, TRAINING_LENGTH))
-    return [r[0] for r in usable.orderBy(F.xxhash64(id_col), html_col).select(html_col).limit(TRAINING_PAGES).collect()]
+    chosen = sample_rows(usable, id_col, TRAINING_PAGES).orderBy(id_col, html_col).limit(TRAINING_PAGES)
+    return [r[0] for r in chosen.select(html_col).collect()]
 
 
 def extract_text(pages: DataFrame, model: ChainModel, html_col: str = "html") -> DataFrame:
