@@ -48,7 +48,7 @@ def nearest_in_sample(vectors: np.ndarray, k: int) -> np.ndarray:
     for start in range(0, len(vectors), 256):
         likeness = vectors[start : start + 256] @ vectors.T
         likeness[np.arange(len(likeness)), np.arange(start, start + len(likeness))] = -2
-        out.append(np.argpartition(likeness, len(vectors) - k, axis=1)[:, -k:])
+        out.append(np.argpartition(likeness, len(vectors) - k, axis=1)[:, -k:].copy())
     return np.concatenate(out)
 
 
