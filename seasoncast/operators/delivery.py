@@ -154,19 +154,17 @@ def outbox_ledger_entries(box: DataFrame) -> DataFrame:
         F.current_timestamp().alias("logged_at"))
 
 
-def missing_forecasts(forecast_rows: DataFrame, teams: list[str], tests=(1, 2, 3, 4)) -> DataFrame:
+def missing_forecasts(forecast_rows: DataFrame, tests=(1, 2, 3, 4)) -> DataFrame:
     """Expected (team, level, unit, test) with no forecast row.
 
     Expected: every unit seen at a level, times the backtests, times every
-    team. ``teams`` is the small, size-checked list of team names, expanded
-    with ``explode`` rather than a cross join.
+    team. The teams are one row, a list, which each unit takes up and expands.
     """
-    if not teams:
-        return forecast_rows.select("team", "level", "unit", F.col("test").cast("int")).filter(F.lit(False))
-    units = forecast_rows.select("level", "unit").distinct()
-    expected = units.select(
-        "level", "unit", F.explode(F.array(*[F.lit(t) for t in tests])).alias("test")).select(
-        "level", "unit", "test", F.explode(F.array(*[F.lit(t) for t in teams])).alias("team"))
+    everyone = forecast_rows.agg(F.collect_set("team").alias("teams")).withColumn("all", F.lit(1))
+    units = forecast_rows.select("level", "unit").distinct().withColumn("all", F.lit(1))
+    expected = units.join(F.broadcast(everyone), "all").select(
+        "level", "unit", F.explode("teams").alias("team")).select(
+        "team", "level", "unit", F.explode(F.array(*[F.lit(t) for t in tests])).alias("test"))
     present = forecast_rows.select("team", "level", "unit", "test").distinct()
     return expected.join(present, ["team", "level", "unit", "test"], "left_anti").select(
         "team", "level", "unit", F.col("test").cast("int"))

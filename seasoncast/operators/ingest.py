@@ -52,10 +52,9 @@ def split_weekly_cases(cases: DataFrame) -> tuple[DataFrame, DataFrame]:
 def clean_climate(climate: DataFrame) -> DataFrame:
     """One row per (geocode, date): mean of each measure's non-null values.
 
-    Exact repeats count once (distinct before averaging).
+    Exact repeats of a whole row count once.
     """
-    rows = climate.select("geocode", "date", *CLIMATE_MEASURES).filter(
-        F.col("geocode").isNotNull() & F.col("date").isNotNull()).distinct()
+    rows = climate.filter(F.col("geocode").isNotNull() & F.col("date").isNotNull()).distinct()
     return rows.groupBy("geocode", "date").agg(*[F.avg(c).alias(c) for c in CLIMATE_MEASURES])
 
 

@@ -24,11 +24,11 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def narrow_integer(lo, hi) -> T.DataType:
-    """Smallest integer type whose bounds strictly contain ``lo`` and ``hi`` (long if none is known)."""
+    """Smallest integer type whose bounds contain ``lo`` and ``hi`` (long if none is known)."""
     if lo is None or hi is None:
         return T.LongType()
     for dtype, tmin, tmax in INTEGER_TYPES:
-        if tmin < lo and hi < tmax:
+        if tmin <= lo and hi <= tmax:
             return dtype
     return T.LongType()
 

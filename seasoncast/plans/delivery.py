@@ -13,7 +13,6 @@ from seasoncast.operators import delivery as dl
 from seasoncast.sources.tables import read_table
 
 DELIVERING_TEAM = "lagoa"
-TEAM_CHUNK = 10000  # teams expanded per pass in missing_forecasts
 
 
 def validate_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -51,27 +50,20 @@ def delivery_outbox(spark: SparkSession, root: str, team: str = DELIVERING_TEAM)
     return dl.outbox(waiting, rows, read_table(spark, root, "states", ["uf_code", "uf"]), team)
 
 
-def record_outbox(spark: SparkSession, root: str, log_out: str) -> DataFrame:
-    """Append the outcome of an outbox run to an attempt log folder and return the new attempts."""
-    entries = dl.outbox_ledger_entries(delivery_outbox(spark, root))
-    entries.write.mode("append").parquet(log_out)
-    return entries
+def record_outbox(spark: SparkSession, root: str, log_out: str, run_id: str) -> DataFrame:
+    """Add the outcome of an outbox run to an attempt log folder and return its stored attempts.
 
+    Each run has its own partition, ``run_id``. A run that is already stored is
+    not written again.
+    """
+    stored = f"{log_out}/run_id={run_id}"
+    dl.outbox_ledger_entries(delivery_outbox(spark, root)).write.mode("ignore").parquet(stored)
+    return spark.read.parquet(stored)
 
-def missing_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Expected unit and backtest pairs for which a team submitted no forecast.
 
-    The team names (one per submitting team) are expanded in chunks of
-    ``TEAM_CHUNK``, each a bounded literal array, so every team is covered
-    without a cross join.
-    """
-    rows = read_table(spark, root, "forecast_rows", ["team", "level", "unit", "test"])
-    teams = sorted(r[0] for r in rows.select("team").distinct().collect())
-    chunks = [teams[i:i + TEAM_CHUNK] for i in range(0, len(teams), TEAM_CHUNK)] or [[]]
-    out = dl.missing_forecasts(rows, chunks[0])
-    for chunk in chunks[1:]:
-        out = out.unionByName(dl.missing_forecasts(rows, chunk))
-    return out
+def missing_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Expected unit and backtest pairs for which a team submitted no forecast."""
+    return dl.missing_forecasts(read_table(spark, root, "forecast_rows", ["team", "level", "unit", "test"]))
 
 
 # Reference SQL (DuckDB, raw tables registered as views) stating what the jobs above return.

@@ -8,7 +8,6 @@ to cut lineage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -64,6 +63,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     current = checkpoint_dir(spark)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="seasoncast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():
@@ -86,6 +87,3 @@ def cpu_partitions(spark: SparkSession, per_core: int = 4) -> int:
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle, per_core * spark.sparkContext.defaultParallelism)
 
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)

@@ -47,7 +47,9 @@ def fingerprint_rows(raw: DataFrame) -> DataFrame:
     raw column, so exact repeats (within or across batches) share it.
     """
     cols = schema_of("cases").fieldNames()
-    fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    # JSON keeps only milliseconds of a timestamp.
+    exact = [F.unix_micros(c).alias(c) if c == "reported_at" else F.col(c) for c in cols]
+    fp = F.sha2(F.to_json(F.struct(*exact)), 256)
     return (raw.filter(F.col("geocode").isNotNull() & F.col("date").isNotNull())
             .select(fp.alias("fingerprint"), "geocode", normalise_label("disease").alias("disease"), "date",
                     "casos", "reported_at", cal.season_start_year("date").alias("season"))

@@ -16,9 +16,9 @@ from seasoncast.sources.tables import read_table
 
 
 def test_narrowest_integer_type_strictly_contains_the_range():
-    assert isinstance(sk.narrow_integer(0, 126), T.ByteType)
-    assert isinstance(sk.narrow_integer(0, 127), T.ShortType)
-    assert isinstance(sk.narrow_integer(-32768, 5), T.IntegerType)
+    assert isinstance(sk.narrow_integer(0, 127), T.ByteType)
+    assert isinstance(sk.narrow_integer(0, 128), T.ShortType)
+    assert isinstance(sk.narrow_integer(-32768, 5), T.ShortType)
     assert isinstance(sk.narrow_integer(0, 2 ** 40), T.LongType)
     assert isinstance(sk.narrow_integer(None, None), T.LongType)
 
