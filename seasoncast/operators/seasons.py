@@ -7,7 +7,7 @@ seasons and no task ever holds more than one unit-season.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasoncast.functions import calendar as cal
@@ -82,3 +82,28 @@ def state_coverage(seasons: DataFrame, municipalities: DataFrame) -> DataFrame:
     return per_state.join(units, "uf_code", "left").select(
         "uf_code", "start_year", F.coalesce("units", F.lit(0).cast("bigint")).alias("units"),
         "reporting", "eligible")
+
+
+def fitted_duration(fits: DataFrame, clean: DataFrame, share: float = 0.05) -> DataFrame:
+    """Onset, end, duration and peak of each fitted season, from the weekly cases of its curve.
+
+    ``fits`` has one curve (L, alpha, b, tj) per geocode, disease and
+    season_end_year; ``clean`` holds the weeks it was fitted to. Weeks with at
+    least ``share`` of the curve's largest weekly value are active.
+    """
+    key = ["geocode", "disease", "season_end_year"]
+    weeks = clean.select("geocode", "disease", (cal.season_start_year("date") + 1).cast("int").alias("season_end_year"), "date")
+    seasons = weeks.groupBy(*key).agg(F.sort_array(F.collect_list("date")).alias("dates"))
+
+    def total(t: Column) -> Column:
+        return F.col("L") * (1 - F.pow(1 + F.col("alpha") * F.exp(F.col("b") * (t - F.col("tj"))), -1 / F.col("alpha")))
+
+    curve = F.transform("dates", lambda d, t: F.when(t == 0, 0.0).otherwise(total(t) - total(t - 1)))
+    top = F.array_max("curve")
+    active = F.filter("dates", lambda d, t: (F.col("top") <= 0) | (F.get("curve", t) >= share * F.col("top")))
+    found = fits.join(seasons, key).withColumn("curve", curve).withColumn("top", top).withColumn("active", active)
+    onset, end = F.element_at("active", 1), F.element_at("active", -1)
+    peak = F.date_add(cal.sunday_of(F.element_at("dates", 1)), (7 * F.bround("tj")).cast("int"))
+    return found.select(
+        *key, "L", "alpha", "b", "tj", cal.yyyyww(onset).cast("int").alias("onset_epiweek"), cal.yyyyww(end).cast("int").alias("end_epiweek"),
+        F.floor(F.datediff(end, onset) / 7).cast("int").alias("duration_weeks"), cal.yyyyww(peak).cast("int").alias("peak_epiweek"))
