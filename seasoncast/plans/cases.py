@@ -48,12 +48,12 @@ def epiweek_of_date(spark: SparkSession, root: str) -> DataFrame:
 
 def eligible_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Season totals per unit and disease and the 50-case gate."""
-    return se.eligible_seasons(clean_cases(_cases(spark, root)))
+    return se.eligible_seasons(clean_cases(_cases(spark, root), estimates=False))
 
 
 def cumulative_cases(spark: SparkSession, root: str) -> DataFrame:
     """Running case totals within each unit, disease and season."""
-    return se.cumulative_cases(clean_cases(_cases(spark, root)))
+    return se.cumulative_cases(clean_cases(_cases(spark, root), estimates=False))
 
 
 def observed_season_peaks(spark: SparkSession, root: str) -> DataFrame:
@@ -63,13 +63,13 @@ def observed_season_peaks(spark: SparkSession, root: str) -> DataFrame:
 
 def top_units_by_season(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten units with most dengue cases in each season."""
-    totals = se.eligible_seasons(clean_cases(_cases(spark, root), "dengue"))
+    totals = se.eligible_seasons(clean_cases(_cases(spark, root), "dengue", estimates=False))
     return se.top_units_by_season(totals, k)
 
 
 def state_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per state and season: municipalities, reporting units, units with an eligible season."""
-    seasons = se.eligible_seasons(clean_cases(_cases(spark, root), "dengue"))
+    seasons = se.eligible_seasons(clean_cases(_cases(spark, root), "dengue", estimates=False))
     return se.state_coverage(seasons, read_table(spark, root, "municipalities", ["geocode"]))
 
 

@@ -15,12 +15,12 @@ CASE_COLUMNS = ["geocode", "disease", "date", "casos", "casos_est", "reported_at
 
 def fit_season_curves(spark: SparkSession, root: str) -> DataFrame:
     """Growth-curve fit and derived parameters per unit, disease and season with at least 50 cases."""
-    return ft.fit_season_curves(clean_cases(read_table(spark, root, "cases", CASE_COLUMNS)))
+    return ft.fit_season_curves(clean_cases(read_table(spark, root, "cases", CASE_COLUMNS), estimates=False))
 
 
 def epidemic_duration(spark: SparkSession, root: str) -> DataFrame:
     """Onset, end, duration and peak week of every fitted season, read off its growth curve."""
-    clean = clean_cases(read_table(spark, root, "cases", CASE_COLUMNS))
+    clean = clean_cases(read_table(spark, root, "cases", CASE_COLUMNS), estimates=False)
     return fitted_duration(ft.fit_season_curves(clean), clean)
 
 
@@ -31,5 +31,5 @@ def write_season_curves(spark: SparkSession, root: str, out: str) -> None:
 
 def normalize_targets(spark: SparkSession, root: str) -> DataFrame:
     """Per-unit standardised dengue season targets after their link transforms, with the inverse."""
-    fits = ft.fit_season_curves(clean_cases(read_table(spark, root, "cases", CASE_COLUMNS), DENGUE))
+    fits = ft.fit_season_curves(clean_cases(read_table(spark, root, "cases", CASE_COLUMNS), DENGUE, estimates=False))
     return tg.normalize_targets(tg.season_targets(fits))
