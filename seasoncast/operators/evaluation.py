@@ -67,10 +67,61 @@ def latest_forecasts(forecast_rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_rows(forecast_rows: DataFrame) -> DataFrame:
+    """Rows of each team's latest submission; those that agree in date and all quantiles count once."""
+    cols = ["submission_id", *FORECAST_KEY, "date", *QUANTILE_COLUMNS]
+    return latest_forecasts(forecast_rows).select(*cols).distinct()
+
+
 def scoreable_forecasts(forecast_rows: DataFrame) -> DataFrame:
     """Chosen forecast rows, exact repeats once, rows with a non-finite quantile dropped."""
-    cols = ["submission_id", *FORECAST_KEY, "date", *QUANTILE_COLUMNS]
-    return latest_forecasts(forecast_rows).select(*cols).distinct().filter(all_finite(QUANTILE_COLUMNS))
+    return latest_rows(forecast_rows).filter(all_finite(QUANTILE_COLUMNS))
+
+
+def units_in_scope(cities: DataFrame, states: DataFrame, denied_states: list[int]) -> DataFrame:
+    """(level, unit) of the cities on an allow list (unit) and of all states (uf_code, uf) not denied."""
+    city = cities.select(F.lit("city").alias("level"), "unit").distinct()
+    state = states.filter(~F.col("uf_code").isin(denied_states)).select(F.lit("state").alias("level"), F.col("uf").alias("unit"))
+    return city.unionByName(state)
+
+
+def evaluation_panel(forecast_rows: DataFrame, observed: DataFrame, scope: DataFrame) -> DataFrame:
+    """Every forecast week of the units in ``scope`` (level, unit) with its place in the season and its observed cases.
+
+    Weeks outside the season have no ``week_idx``, and weeks without a report
+    no ``obs``. Quantiles stay as submitted.
+    """
+    start = cal.test_start_year(F.col("test"))
+    date = F.col("date")
+    in_season = (F.dayofweek(date) == 1) & date.between(cal.season_first_sunday(start), cal.season_last_sunday(start))
+    rows = latest_rows(forecast_rows).join(scope, ["level", "unit"], "left_semi")
+    return rows.join(observed.select("level", "unit", "date", "obs"), ["level", "unit", "date"], "left").select(
+        *FORECAST_KEY, cal.season_label(start).alias("season"), "date",
+        F.when(in_season, cal.season_week_idx("date", start)).alias("week_idx"), cal.epi_week("date").alias("epi_week"),
+        "obs", *QUANTILE_COLUMNS)
+
+
+def compare_methods(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
+    """Scores of the method "model" against "baseline", per level and test, over the weeks that both forecast.
+
+    ``forecasts`` has method, level, unit, test, date and the nine quantiles,
+    one row per method and week. Means are over unit-weeks; ``units_better`` is
+    the share of units whose own mean score is lower for the model.
+    """
+    obs = observed.select("level", "unit", "date", F.col("obs").cast("double").alias("y"))
+    week = ["level", "unit", "test", "date"]
+    scored = forecasts.join(obs, ["level", "unit", "date"]).select(
+        "method", *week, wis_parts(F.col("y"))["wis"].alias("wis"), covered(F.col("y"), "lower_95", "upper_95").alias("cov_95"))
+    methods, measures = ("model", "baseline"), ("wis", "cov_95")
+    pairs = scored.groupBy(*week).agg(*[F.max(F.when(F.col("method") == m, F.col(c))).alias(f"{c}_{m}") for c in measures for m in methods])
+    columns = [f"{c}_{m}" for c in measures for m in methods]
+    units = pairs.filter("wis_model is not null and wis_baseline is not null").groupBy("level", "unit", "test").agg(
+        F.count("*").alias("n"), *[F.sum(c).alias(c) for c in columns])
+    total = units.groupBy("level", "test").agg(
+        F.count("*").alias("units"), F.sum("n").alias("weeks"), *[(F.sum(c) / F.sum("n")).alias(c) for c in columns],
+        F.avg((F.col("wis_model") < F.col("wis_baseline")).cast("double")).alias("units_better"))
+    skill = F.when(F.col("wis_baseline") != 0, 1 - F.col("wis_model") / F.col("wis_baseline"))
+    return total.select("level", "test", "units", "weeks", "wis_model", "wis_baseline", skill.alias("skill"), "cov_95_model", "cov_95_baseline", "units_better")
 
 
 def scored_weeks(forecast_rows: DataFrame, observed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from seasoncast.functions import calendar as cal
 from seasoncast.functions.scores import (INTERVALS, QUANTILE_COLUMNS, QUANTILE_LEVELS,
                                          floor_denominator, pinball)
 from seasoncast.operators.evaluation import FORECAST_KEY
+from seasoncast.operators.ranking import with_rank
 
 BACKTESTS = (1, 2, 3, 4)
 
@@ -78,8 +79,7 @@ def unit_season_matrix(card: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("test") == t, F.col("wis_scaled"))).alias(season_column(t)) for t in BACKTESTS],
         F.avg("wis_scaled").alias("mean_scaled"),
     )
-    order = Window.partitionBy("team", "level").orderBy(F.col("mean_scaled").asc_nulls_last(), F.col("unit"))
-    return wide.withColumn("row_order", F.row_number().over(order).cast("int"))
+    return with_rank(wide, ["team", "level"], [F.col("mean_scaled").asc_nulls_last(), F.col("unit").asc()], "row_order")
 
 
 def calibration_table(weeks: DataFrame) -> DataFrame:
@@ -182,8 +182,7 @@ def skill_report(weeks: DataFrame, card: DataFrame) -> DataFrame:
         *[F.median(c).alias(c) for c in ("wape", "nse", "pearson", "calib_err", "abs_peak_err")],
         F.count(F.lit(1)).alias("seasons"),
     )
-    order = Window.partitionBy("team", "level").orderBy(F.col("wape").asc_nulls_last(), F.col("unit"))
-    return per_unit.withColumn("rank", F.row_number().over(order).cast("int"))
+    return with_rank(per_unit, ["team", "level"], [F.col("wape").asc_nulls_last(), F.col("unit").asc()], "rank")
 
 
 def team_leaderboard(card: DataFrame) -> DataFrame:

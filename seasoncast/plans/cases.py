@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasoncast.functions import calendar as cal
+from seasoncast.operators import episodes as ep
 from seasoncast.operators import seasons as se
 from seasoncast.operators import series as sr
 from seasoncast.operators.cleaning import clean_cases, dengue_weekly
+from seasoncast.operators.evaluation import observed_by_level
 from seasoncast.sources.tables import read_table
 
 CASE_COLUMNS = ["geocode", "disease", "date", "casos", "casos_est", "reported_at"]
@@ -61,6 +63,12 @@ def observed_season_peaks(spark: SparkSession, root: str) -> DataFrame:
     return se.observed_season_peaks(_dengue(spark, root))
 
 
+def outbreak_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of weeks in which a unit had more dengue cases than its earlier seasons had at that time."""
+    cities = observed_by_level(_cases(spark, root), read_table(spark, root, "states", ["uf_code", "uf"])).filter("level = 'city'")
+    return ep.outbreak_episodes(cities.select(F.col("unit").alias("geocode"), "date", F.col("obs").alias("casos")))
+
+
 def top_units_by_season(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten units with most dengue cases in each season."""
     totals = se.eligible_seasons(clean_cases(_cases(spark, root), "dengue", estimates=False))
@@ -304,3 +312,21 @@ SELECT s.geocode, s.target_date, CASE WHEN s.target_date = m.last THEN 'valid' E
 FROM samples s JOIN m USING (geocode), g
 WHERE s.target_date = m.last OR s.target_date < g.latest
 """
+
+OUTBREAK_EPISODES_SQL = "WITH " + CLEAN_CASES_SQL + f""",
+c AS (
+  SELECT geocode, date - CAST(dayofweek(date) AS INTEGER) AS date, start_year AS sy, CAST(sum(casos) AS BIGINT) AS casos
+  FROM seasons WHERE disease = 'dengue' GROUP BY ALL),
+w AS (
+  SELECT *, CAST(date - {_WEEK1.format(y='sy')} - 280 AS INTEGER) // 7 AS idx,
+         CAST({_WEEK1.format(y='sy + 1')} - {_WEEK1.format(y='sy')} AS INTEGER) // 7 AS n FROM c),
+t AS (
+  SELECT a.geocode, a.date, a.casos, round(quantile_cont(CAST(b.casos AS DOUBLE), 0.975), 6) AS threshold, count(*) AS past
+  FROM w a JOIN w b ON b.geocode = a.geocode AND b.sy < a.sy AND (b.idx = a.idx OR a.idx = 52 AND b.idx = 51 AND b.n = 52)
+  GROUP BY ALL),
+r AS (
+  SELECT *, date - CAST(7 * row_number() OVER (PARTITION BY geocode ORDER BY date) AS INTEGER) AS run FROM t WHERE casos > threshold)
+SELECT geocode, min(date) AS start_date, max(date) AS end_date, count(*) AS weeks, CAST(sum(casos) AS BIGINT) AS cases,
+       sum(casos - threshold) AS excess, arg_max(date, (casos, -(date - DATE '2000-01-01'))) AS peak_date, min(past) AS past_seasons
+FROM r GROUP BY geocode, run
+"""

@@ -8,13 +8,17 @@ so every unit and week with a report is scored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seasoncast.operators import evaluation as ev
 from seasoncast.operators import reports as rp
+from seasoncast.operators.ensemble import team_ensemble
 from seasoncast.sources.tables import read_table
 
 CASE_COLUMNS = ["geocode", "disease", "date", "casos", "casos_est", "reported_at"]
 DELIVERING_TEAM = "lagoa"
+# States left out of evaluation panels, by code.
+DENIED_STATES = [32]
 
 
 def _observed(spark: SparkSession, root: str) -> DataFrame:
@@ -123,6 +127,19 @@ def season_report(spark: SparkSession, root: str, team: str = DELIVERING_TEAM) -
     return rp.season_report(_card(spark, root), team)
 
 
+def team_ensemble_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """All teams' latest valid forecasts of a unit and season, averaged week by week."""
+    return team_ensemble(read_table(spark, root, "forecast_rows"))
+
+
+def evaluation_panel(spark: SparkSession, root: str, denied_states: list[int] = DENIED_STATES) -> DataFrame:
+    """Forecast weeks with their observed cases, for cities with a delivery attempt and all states not denied."""
+    log = read_table(spark, root, "upload_log", ["challenge", "unit"])
+    cities = log.filter(F.trim("challenge") == "dengue_city").select(F.trim("unit").alias("unit"))
+    scope = ev.units_in_scope(cities, read_table(spark, root, "states", ["uf_code", "uf"]), denied_states)
+    return ev.evaluation_panel(read_table(spark, root, "forecast_rows"), _observed(spark, root), scope)
+
+
 # Reference SQL (DuckDB, raw tables registered as views) stating what the jobs above return.
 
 OBSERVED_BY_LEVEL_SQL = """
@@ -307,3 +324,39 @@ m AS (SELECT team, level, unit, {", ".join(f"max(wis_scaled) FILTER (WHERE test
              avg(wis_scaled) AS mean_scaled FROM c GROUP BY team, level, unit)
 SELECT *, CAST(row_number() OVER (PARTITION BY team, level ORDER BY mean_scaled, unit) AS INTEGER) AS row_order FROM m
 """
+
+# Each team's latest submission: its distinct rows.
+_LATEST_ROWS_CTE = f"""
+fr AS (SELECT DISTINCT * FROM forecast_rows),
+chosen AS (
+  SELECT team, level, unit, test, arg_max(submission_id, (submitted_at, submission_id)) AS submission_id
+  FROM fr GROUP BY ALL),
+f AS (
+  SELECT DISTINCT team, level, unit, test, date, {", ".join(_QUANTILES)}
+  FROM fr JOIN chosen USING (team, level, unit, test, submission_id))"""
+
+_SEASON_END = _SEASON_START.replace("2021", "2022") + " - 7"
+_GOOD_ROW = " AND ".join([f"{q} IS NOT NULL AND isfinite({q}) AND {q} >= 0" for q in _QUANTILES]
+                         + [f"{b} >= {a} - 1e-9" for a, b in zip(_QUANTILES, _QUANTILES[1:])])
+
+TEAM_ENSEMBLE_FORECAST_SQL = "WITH " + _LATEST_ROWS_CTE + f""",
+valid AS (
+  SELECT team, level, unit, test FROM f GROUP BY ALL
+  HAVING bool_and(coalesce({_GOOD_ROW}, FALSE)) AND count(*) = count(DISTINCT date)
+     AND bool_and(dayofweek(date) = 0 AND date BETWEEN {_SEASON_START} AND {_SEASON_END})
+     AND count(*) = ({_SEASON_END} - {_SEASON_START}) // 7 + 1)
+SELECT level, unit, CAST(test AS INTEGER) AS test, date, {", ".join(f"avg({q}) AS {q}" for q in _QUANTILES)}, count(*) AS teams
+FROM f JOIN valid USING (team, level, unit, test) GROUP BY level, unit, test, date
+"""
+
+EVALUATION_PANEL_SQL = "WITH " + _LATEST_ROWS_CTE + f""",
+obs AS ({OBSERVED_BY_LEVEL_SQL})
+SELECT f.team, f.level, f.unit, CAST(f.test AS INTEGER) AS test,
+       CAST(2021 + f.test AS VARCHAR) || '-' || CAST(2022 + f.test AS VARCHAR) AS season, f.date,
+       CAST(CASE WHEN dayofweek(f.date) = 0 AND f.date BETWEEN {_SEASON_START} AND {_SEASON_END}
+            THEN (f.date - {_SEASON_START}) // 7 END AS INTEGER) AS week_idx,
+       {_EPIWEEK.format(d="(f.date - CAST(dayofweek(f.date) AS INTEGER))")} AS epi_week, o.obs, {", ".join("f." + q for q in _QUANTILES)}
+FROM f LEFT JOIN obs o ON o.level = f.level AND o.unit = f.unit AND o.date = f.date
+WHERE f.level = 'city' AND f.unit IN (SELECT unit FROM upload_log WHERE challenge = 'dengue_city')
+   OR f.level = 'state' AND f.unit IN (SELECT uf FROM states WHERE uf_code <> 32)
+"""

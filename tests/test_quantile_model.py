@@ -90,9 +90,9 @@ def test_predictions_are_bounded_and_ordered(predictions):
 
 def test_training_starts_at_the_baseline(spark, small):
     examples, names = pm.model_examples(spark, small)
-    weights, best_iter, history = qm.train(examples, len(names), max_steps=0)
-    assert np.all(weights == 0) and np.all(best_iter == 0) and len(history) == 1
-    table = qm.weights_table(spark, weights, best_iter, names)
+    weights, best_iter, history = qm.train(examples, len(names), patience=0)
+    assert np.all(weights == 0) and np.all(best_iter == 0) and all(len(h) == 1 for row in history for h in row)
+    table = qm.weights_table(spark, weights, best_iter, history, names)
     scored = qm.score(examples, table).toPandas().sort_values(["test", "geocode", "q"]).reset_index(drop=True)
     base = qm.baseline_quantiles(examples).toPandas().sort_values(["test", "geocode", "q"]).reset_index(drop=True)
     assert len(scored) == len(base)
