@@ -101,6 +101,19 @@ def test_training_starts_at_the_baseline(spark, small):
         assert np.allclose(scored[t], np.clip(base[t], lo, hi), rtol=1e-9, atol=1e-9)
 
 
+def test_training_stops_after_five_steps_without_gain(spark, small):
+    weights = pm.parameter_model_weights(spark, small).toPandas()
+    assert len(weights) == len(qm.TESTS) * len(qm.TARGETS) * len(qm.LEVELS)
+    for row in weights.itertuples():
+        losses, last, stale = row.validation_losses, row.validation_losses[0], []
+        for loss in losses[1:]:
+            gained = loss < last - qm.MIN_GAIN
+            last = loss if gained else last
+            stale.append(0 if gained else (stale[-1] if stale else 0) + 1)
+        assert stale[-1] == qm.PATIENCE and max(stale[:-1]) < qm.PATIENCE
+        assert row.best_iteration == int(np.argmin(losses)) and np.isfinite(row.weights).all()
+
+
 def test_stored_fits_give_the_same_predictions(spark, small, predictions):
     path = scratch_path(spark, "stored-season-fits")
     pf.write_season_curves(spark, small, path)
