@@ -1,12 +1,8 @@
-"""Polygon operators: contiguity, touching neighbours and centroids.
+"""Polygon operators: shared corners and centroids.
 
 Polygons are rows of rings (first ring the outer boundary, others holes),
 each ring an array of (x, y) points, closed. Coordinates are compared
 exactly.
-
-Spatial pairs are found with a grid-cell equi-join: every boundary segment is
-assigned to the cells its bounding box covers, and only segments sharing a
-cell are tested, so the join never pairs every polygon with every other.
 """
 
 from __future__ import annotations
@@ -30,85 +26,6 @@ def queen_pairs(polys: DataFrame) -> DataFrame:
         "source_geocode", "target_geocode").distinct()
 
 
-def segments(polys: DataFrame) -> DataFrame:
-    """Boundary segments (geocode, x1, y1, x2, y2) of every ring."""
-    rings = polys.select("geocode", F.explode(F.coalesce("rings", F.array())).alias("ring"))
-    segs = rings.select("geocode", F.explode(F.arrays_zip(
-        F.slice("ring", 1, F.greatest(F.size("ring") - 1, F.lit(0))),
-        F.slice("ring", 2, F.greatest(F.size("ring") - 1, F.lit(0))),
-    )).alias("s"))
-    return segs.select(
-        "geocode",
-        F.col("s.0.x").alias("x1"), F.col("s.0.y").alias("y1"),
-        F.col("s.1.x").alias("x2"), F.col("s.1.y").alias("y2"),
-    )
-
-
-def grid_cell_size(segs: DataFrame, factor: float = 2.0) -> float:
-    """Cell size for the segment grid: a multiple of the median segment extent (a scalar)."""
-    extent = F.greatest(F.abs(F.col("x2") - F.col("x1")), F.abs(F.col("y2") - F.col("y1")))
-    median = segs.agg(F.percentile_approx(extent, 0.5, 1000).alias("m")).first()["m"]
-    if median is None or median <= 0:
-        return 1.0
-    return float(median) * factor
-
-
-def _with_cells(segs: DataFrame, size: float) -> DataFrame:
-    lo_x = F.floor(F.least("x1", "x2") / size)
-    hi_x = F.floor(F.greatest("x1", "x2") / size)
-    lo_y = F.floor(F.least("y1", "y2") / size)
-    hi_y = F.floor(F.greatest("y1", "y2") / size)
-    cells = F.flatten(F.transform(F.sequence(lo_x, hi_x),
-                                  lambda i: F.transform(F.sequence(lo_y, hi_y), lambda j: F.struct(
-                                      i.alias("cx"), j.alias("cy")))))
-    return segs.select("*", F.explode(cells).alias("cell")).select(
-        "*", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy")).drop("cell")
-
-
-def _orient(px: Column, py: Column, qx: Column, qy: Column, rx: Column, ry: Column) -> Column:
-    return F.signum((qx - px) * (ry - py) - (qy - py) * (rx - px))
-
-
-def _on_segment(px, py, qx, qy, rx, ry) -> Column:
-    """r lies within the bounding box of segment p-q (used for collinear points)."""
-    return (F.least(px, qx) <= rx) & (rx <= F.greatest(px, qx)) & (F.least(py, qy) <= ry) & (ry <= F.greatest(py, qy))
-
-
-def touching_pairs(polys: DataFrame, cell_size: float | None = None) -> DataFrame:
-    """Ordered pairs whose boundaries share a point and whose interiors do not overlap.
-
-    Boundaries meet when some pair of segments intersects (endpoints and
-    collinear overlaps included). Interiors overlap when two segments cross
-    properly (each strictly splits the other); such pairs are dropped.
-    """
-    segs = segments(polys)
-    size = cell_size or grid_cell_size(segs)
-    cells = _with_cells(segs, size)
-    a = cells.select(F.col("geocode").alias("source_geocode"), "cx", "cy",
-                     *[F.col(c).alias(f"a{c}") for c in ("x1", "y1", "x2", "y2")])
-    b = cells.select(F.col("geocode").alias("target_geocode"), "cx", "cy",
-                     *[F.col(c).alias(f"b{c}") for c in ("x1", "y1", "x2", "y2")])
-    cand = a.join(b, ["cx", "cy"]).filter(F.col("source_geocode") != F.col("target_geocode"))
-    ax1, ay1, ax2, ay2 = (F.col(c) for c in ("ax1", "ay1", "ax2", "ay2"))
-    bx1, by1, bx2, by2 = (F.col(c) for c in ("bx1", "by1", "bx2", "by2"))
-    o1 = _orient(ax1, ay1, ax2, ay2, bx1, by1)
-    o2 = _orient(ax1, ay1, ax2, ay2, bx2, by2)
-    o3 = _orient(bx1, by1, bx2, by2, ax1, ay1)
-    o4 = _orient(bx1, by1, bx2, by2, ax2, ay2)
-    general = (o1 != o2) & (o3 != o4)
-    collinear = (
-        ((o1 == 0) & _on_segment(ax1, ay1, ax2, ay2, bx1, by1))
-        | ((o2 == 0) & _on_segment(ax1, ay1, ax2, ay2, bx2, by2))
-        | ((o3 == 0) & _on_segment(bx1, by1, bx2, by2, ax1, ay1))
-        | ((o4 == 0) & _on_segment(bx1, by1, bx2, by2, ax2, ay2))
-    )
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-    flags = cand.select("source_geocode", "target_geocode", (general | collinear).alias("meet"),
-                        proper.alias("cross")).groupBy("source_geocode", "target_geocode").agg(
-        F.max(F.col("meet").cast("int")).alias("meet"), F.max(F.col("cross").cast("int")).alias("cross"))
-    return flags.filter((F.col("meet") == 1) & (F.col("cross") == 0)).select("source_geocode", "target_geocode")
-
-
 def _ring_sums(ring: Column) -> tuple[Column, Column, Column]:
     """Shoelace sums of one closed ring: (2 * signed area, 6 * A * cx, 6 * A * cy)."""
     n = F.size(ring)
