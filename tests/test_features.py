@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seasoncast.operators import encoding as en
+from seasoncast.operators import panel as pn
 from seasoncast.operators import sinks as sk
 from seasoncast.operators.cleaning import clean_cases
 from seasoncast.plans import features as pft
+from seasoncast.plans.fitting import write_season_curves
 from seasoncast.sources.tables import read_table
+from tests.helpers import assert_same_rows
 
 
 def test_narrowest_integer_type_strictly_contains_the_range():
@@ -46,6 +51,54 @@ def test_feature_panel_keeps_the_grain_of_the_clean_table(spark, small):
         assert c in panel.columns
 
 
+def test_feature_panel_values(spark):
+    """Three weeks of one unit, with every covariate worked out by hand."""
+    def frame(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    # 2021-10-03 is in the season ending 2021, the other weeks in the one ending 2022.
+    days = [dt.date(2021, 10, 3), dt.date(2021, 10, 10), dt.date(2022, 1, 2)]
+    clean = frame([("3500001", "dengue", d, n) for d, n in zip(days, (5, 10, 20))] + [("3500001", "chikungunya", days[2], 1)],
+                  "geocode string, disease string, date date, casos bigint")
+    climate = frame([("3500001", days[0], 20.0, 1.0, 50.0), ("3500001", days[0], 22.0, 3.0, 70.0), ("3500001", days[1], None, 4.0, None)],
+                    "geocode string, date date, temp_med double, precip_med double, rel_humid_med double")
+    forecasts = frame([("3500001", 2021, 10, 25.0, 60.0, 100.0)],
+                      "geocode string, year int, month int, forecast_temp_med double, forecast_umid_med double, forecast_precip_tot double")
+    ocean = frame([(2021, 9, 0.5, 0.1, None), (2022, 1, 0.7, 0.2, 1.5)], "year int, month int, enso double, iod double, pdo double")
+    population = frame([("3500001", 2021, 1000)], "geocode string, year int, population bigint")
+    statics = frame([("3500001", 35, "Cfa", "Forest", "North", "Coast")],
+                    "geocode string, uf_code int, koppen string, biome string, macroregion_name string, regional_name string")
+    degree = frame([("3500001", 4)], "geocode string, num_neighbors int")
+    targets = frame([("3500001", "dengue", 2022, 0.2), ("3500001", "dengue", 2023, 0.3)],
+                    "geocode string, disease string, season_end_year int, alpha double")
+    panel = pn.feature_panel(clean, climate, forecasts, ocean, population, statics, degree, targets, days[0])
+    got = {(r["disease"], r["date"]): r for r in panel.collect()}
+    assert len(got) == panel.count() == 4
+    one, two, three = (got["dengue", d] for d in days)
+    other = got["chikungunya", days[2]]
+    assert [(r["temp_med"], r["precip_med"], r["rel_humid_med"]) for r in (one, two, three, other)] == [
+        (21.0, 2.0, 60.0), (21.0, 4.0, 60.0), (21.0, 4.0, 60.0), (21.0, 4.0, 60.0)]
+    assert [(r["enso"], r["pdo"]) for r in (one, two, three)] == [(0.5, None), (0.5, None), (0.7, 1.5)]
+    assert {r["forecast_temp_med"] for r in got.values()} == {25.0}
+    assert [r["incidence"] for r in (one, two, three)] == [500.0, 1000.0, 0.0]
+    assert one["log_pop"] == pytest.approx(math.log(1001)) and three["log_pop"] is None
+    assert [(r["time_idx"], r["week_of_year"], r["week_cycle"]) for r in (one, two, three)] == [(0, 40, 52), (1, 41, 1), (13, 1, 13)]
+    assert two["sin_week_cycle"] == pytest.approx(math.sin(2 * math.pi / 52))
+    assert [r["alpha"] for r in (one, two, three, other)] == [0.2, 0.3, 0.3, None]
+    assert (one["uf_code"], one["koppen"], one["regional_name"], one["num_neighbors"]) == (35, "Cfa", "Coast", 4)
+
+
+def test_feature_panel_takes_topology_and_stored_fits(spark, small, tmp_path):
+    path = str(tmp_path / "fits")
+    write_season_curves(spark, small, path)
+    panel = pft.build_feature_panel(spark, small, with_topology=True, fits_path=path)
+    shapes = pft.rolling_topology_features(spark, small)
+    columns = [c for c in shapes.columns if c not in ("geocode", "date")]
+    got = panel.filter("disease = 'dengue'").select("geocode", "date", *columns).toPandas()
+    assert_same_rows(got, shapes.select("geocode", "date", *columns).toPandas())
+    assert panel.filter("alpha is not null").count() > 0
+
+
 def test_category_index_and_scaling_apply(spark):
     pairs = spark.createDataFrame([("k", "b"), ("k", "a"), ("k", None), ("k", "a"), ("z", "Z")],
                                   "feature string, value string")
