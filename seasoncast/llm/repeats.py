@@ -39,6 +39,8 @@ BATCHES = 3
 PER_GROUP = 20_000
 #: Documents whose list of neighbourhoods is broadcast. A longer table is joined by a shuffle.
 BROADCAST_DOCS = 500_000
+#: A block is common if a batch holds it more often than once in so many suffixes of the corpus.
+COMMON = 1000
 BASE = 0x9E3779B97F4A7C15
 PLACE = np.uint64(31)
 
@@ -136,29 +138,42 @@ def stored(frame: DataFrame, path: str, *partitions: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def repeated_blocks(suffixes: DataFrame, batches: int, out: str) -> DataFrame:
-    """The blocks that occur more than once in ``suffixes`` (block, batch).
+def rows_in(rows: DataFrame, keys: DataFrame, common: DataFrame, on: list[str]) -> DataFrame:
+    """The ``rows`` whose columns ``on`` are in ``keys``.
+
+    ``common`` holds those keys that very many rows share, at most COMMON. It is
+    broadcast, so that their rows stay where they are instead of meeting in one
+    task.
+    """
+    few = F.broadcast(common)
+    return rows.join(few, on, "left_semi").unionAll(rows.join(few, on, "left_anti").join(keys, on, "left_semi"))
+
+
+def repeated_blocks(suffixes: DataFrame, batches: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """The blocks that occur more than once in ``suffixes`` (block, batch), and the common ones among them.
 
     Adds one batch after the other to the levels, which are stored under
-    ``out``: a level has each of its blocks once, sorted, with a count of 1 or 2
-    (2 stands for more).
+    ``out``: a level has each of its blocks once, sorted, with its count.
     """
     levels: list[tuple[int, DataFrame]] = []
     found: list[DataFrame] = []
+    common: list[DataFrame] = []
+    often = max(1, suffixes.count() // COMMON)
 
     def level(frame: DataFrame, count: str, name: str) -> DataFrame:
         counted = frame.groupBy("block").agg(F.expr(count).alias("n"))
-        return stored(counted.select("block", F.least("n", F.lit(2)).cast("byte").alias("n")).sortWithinPartitions("block"), f"{out}/{name}")
+        return stored(counted.sortWithinPartitions("block"), f"{out}/{name}")
 
     for k in range(batches):
         new = level(suffixes.where(F.col("batch") == k), "count(*)", f"batch{k}")
         again = [new.where("n > 1").select("block"), *(new.join(old, "block", "left_semi").select("block") for _, old in levels)]
         found.append(stored(reduce(DataFrame.unionAll, again), f"{out}/again{k}"))
+        common.append(new.where(F.col("n") > often).select("block"))
         levels.append((0, new))
         while len(levels) > 1 and levels[-1][0] == levels[-2][0]:
             (rank, one), (_, other) = levels.pop(), levels.pop()
             levels.append((rank + 1, level(one.unionAll(other), "sum(n)", f"level{k}-{rank + 1}")))
-    return reduce(DataFrame.unionAll, found).distinct()
+    return reduce(DataFrame.unionAll, found).distinct(), reduce(DataFrame.unionAll, common).distinct()
 
 
 def compare_neighbourhoods(rows: pd.DataFrame) -> pd.DataFrame:
@@ -190,10 +205,12 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """
     out = scratch_path(docs.sparkSession, f"repeats-{uuid4().hex}")
     suffixes = stored(suffix_array(docs).withColumn("batch", F.pmod("doc", F.lit(batches))), f"{out}/suffixes", "batch")
-    again = repeated_blocks(suffixes, batches, out)
-    repeated = stored(suffixes.join(again, "block", "left_semi").drop("batch", "at"), f"{out}/repeated")
+    again, common = repeated_blocks(suffixes, batches, out)
+    repeated = stored(rows_in(suffixes.drop("batch", "at"), again, common, ["block"]), f"{out}/repeated")
     kinds = repeated.groupBy("block", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "last")).alias("one"))
-    equal = repeated.join(kinds.where("n > 1").select("block", "whole"), ["block", "whole"], "left_semi")
+    often = max(1, repeated.count() // COMMON)
+    several, most = (kinds.where(F.col("n") > least).select("block", "whole") for least in (1, often))
+    equal = rows_in(repeated, several, most, ["block", "whole"])
     covered = equal.select("doc", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
     # Single neighbourhoods differ from all others of their block as a whole, and may still share passages.
     mixed = kinds.groupBy("block").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where("least = 1 and kinds > 1")
