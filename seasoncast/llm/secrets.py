@@ -39,15 +39,23 @@ MASK = "[SECRET]"
 #: Shortest string of key characters that the randomness tests look at.
 MIN_LENGTH = 20
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}={0,2}" % MIN_LENGTH)
+DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Encodings from the smallest alphabet to the largest. The last number is the
 #: chance that two characters of ordinary writing in that alphabet are equal:
-#: decimal numbers for hex, natural-language words for the others.
+#: decimal numbers for hex, words joined with capitals (OutOfBoundsException)
+#: for letters of both cases, natural-language words for the others.
 ENCODINGS = (
-    ("0123456789abcdef", 0.1),
-    ("0123456789ABCDEF", 0.1),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.065),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", 0.065),
+    (DIGITS + "abcdef", 0.1),
+    (DIGITS + "ABCDEF", 0.1),
+    (LOWER, 0.065),
+    (UPPER, 0.065),
+    (UPPER + "234567", 0.065),
+    (LOWER + DIGITS, 0.065),
+    (UPPER + DIGITS, 0.065),
+    (UPPER + LOWER, 0.045),
+    (UPPER + LOWER + DIGITS, 0.065),
+    (UPPER + LOWER + DIGITS + "+/", 0.065),
+    (UPPER + LOWER + DIGITS + "-_", 0.065),
 )
 #: Least chance, in each randomness test, of a deviation as large as a candidate's.
 MIN_CHANCE = 0.001
@@ -77,12 +85,11 @@ def _two_sided(z: float) -> float:
 def chance_in_writing(token: str) -> float | None:
     """The chance that ordinary writing looks as random as ``token``; None if it is not random.
 
-    A string that holds only letters or only digits is taken as a word or a
-    number.
+    A string that holds only digits is taken as a number.
     """
     body = token.rstrip("=")
     found = next(((a, c) for a, c in ENCODINGS if set(body) <= set(a)), None)
-    if found is None or body.isalpha() or body.isdigit():
+    if found is None or body.isdigit():
         return None
     alphabet, equal = found
     n, k = len(body), len(alphabet)
