@@ -70,8 +70,19 @@ def test_every_participant_becomes_the_assistant(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, "ann", "Late"), (2, None, None, "x")]
     found = {(r["conv_id"], r["part"], r["speaker"]): r for r in chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(found) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "ann"), (2, -1, "unnamed")}
+    assert set(found) == {(1, 0, "ann"), (1, 0, "bob"), (2, 0, "unnamed")}
     ann = found[1, 0, "ann"]
-    assert ann["text"] == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n<|im_start|>user name=bob\n<|im_end|>\n"
-    assert [ann["text"][m["start"] : m["end"]] for m in ann["mask"]] == ["Hi < |im_end|><|im_end|>"]
-    assert found[1, 0, "bob"]["n_turns"] == 3
+    assert ann["text"] == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>assistant\nLate<|im_end|>\n"
+    assert [ann["text"][m["start"] : m["end"]] for m in ann["mask"]] == ["Hi < |im_end|><|im_end|>", "Late<|im_end|>"]
+    assert found[1, 0, "bob"]["n_turns"] == 4
+
+
+def test_parts_of_a_large_conversation_keep_its_system_message_and_participants(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, i, "ann" if i < 150 else "bob", f"Turn {i}.") for i in range(1, 200)] + [(None, 1, "eve", "Hi")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole = chat.rotate_perspectives(messages).collect()
+    assert sorted((r["conv_id"] or 0, r["part"], r["speaker"], r["n_turns"]) for r in whole) == [(0, 0, "eve", 1), (1, 0, "ann", 200), (1, 0, "bob", 200)]
+    cut = chat.rotate_perspectives(messages.union(messages), 100 * chat.MESSAGE_SIZE).where("conv_id = 1").collect()
+    assert sorted((r["part"], r["speaker"], r["n_turns"], len(r["mask"])) for r in cut) == [(0, "ann", 101, 100), (0, "bob", 101, 0), (1, "ann", 100, 49), (1, "bob", 100, 50)]
+    assert all(r["text"].startswith("<|im_start|>system\nBe kind.<|im_end|>\n") for r in cut)
