@@ -22,6 +22,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +39,8 @@ WORDS = 1 << 20
 PHRASES = 1 << 22
 TILE = 1024
 #: A tile is counted by direct address from this number of windows on; windows are counted so many at a time.
-DENSE = 1 << 18
-AT_ONCE = 1 << 22
+DENSE = 1 << 16
+AT_ONCE = 1 << 20
 BREAK, UNKNOWN = -2, -1
 
 MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
@@ -75,7 +76,7 @@ class Numbers:
     ``whole`` tells whether every frequent phrase of the longest numbered length has a number.
     """
 
-    words: list[str]
+    words: pa.Array
     cells: list[np.ndarray]
     whole: bool
 
@@ -98,12 +99,13 @@ class Numbers:
             ends.append(cells % WORDS)
             cells = known[cells // WORDS]
         ends += [cells % WORDS, cells // WORDS]
-        return [" ".join(self.words[i] for i in row) for row in np.stack(ends[::-1], axis=1).tolist()]
+        return pc.binary_join_element_wise(*[self.words.take(pa.array(column)) for column in ends[::-1]], " ").to_pylist()
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """The words of each slice of rows, by language, with a break after every text."""
-    for batch, texts in packs(batches, "text", 4096, 1 << 22):
+    few = (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256))
+    for batch, texts in packs(few, "text", 256, 1 << 20):
         found: dict[str, list[bytes]] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), texts):
             found.setdefault(lang, []).extend(words_and_breaks((text or "") + "\n"))
@@ -126,7 +128,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         held: dict[str, Counter] = {}
         for lang, words in _by_language(batches):
             held.setdefault(lang, Counter()).update(words)
-            if sum(map(len, held.values())) > AT_ONCE // 8:
+            if sum(map(len, held.values())) > AT_ONCE // 4:
                 yield from (_rows(*item) for item in held.items())
                 held = {}
         yield from (_rows(*item) for item in held.items())
@@ -145,7 +147,7 @@ def count_phrases(docs: DataFrame, numbers: Numbers) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = shared.value
-        known = {w.encode(): i for i, w in enumerate(numbers.words)} | {b"\n": BREAK}
+        known = {w.as_py().encode(): i for i, w in enumerate(numbers.words)} | {b"\n": BREAK}
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         size = 0
 
@@ -201,7 +203,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     every = count_words(texts).checkpoint()
     found = every.where(F.col("n") >= least)
     ranked, whole = _most_frequent(found, "phrase", min(words, WORDS))
-    numbers = Numbers(ranked.to_pylist(), [], whole)
+    numbers = Numbers(ranked, [], whole)
     result = found.select("lang", "phrase", F.lit(1).alias("length"), "n")
     for length in range(2, longest + 1):
         found = count_phrases(texts, numbers).where(F.col("n") >= least).checkpoint()
