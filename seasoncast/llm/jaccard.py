@@ -34,8 +34,10 @@ SHINGLE = 4
 #: Texts are linked if they share at least this percentage of the shingles that either has.
 PERCENT = 85
 COUNTERS = 1 << 18
-#: Classes of shingles whose numbers are compared before whole sets are.
-CLASSES = 32
+#: Odd, so that no bit of a word's hash is lost.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Classes of shingles whose numbers (32,767 at most) are compared before whole sets are.
+CLASSES = 128
 #: Ids of at most so many texts are sent to every task to choose their texts (8 bytes each).
 CHOSEN = 8_000_000
 
@@ -45,8 +47,10 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     width = min(size, len(words))
-    factors = np.random.default_rng(size).integers(1 << 62, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
-    return np.unique(sum((hashes[i : len(hashes) - width + 1 + i] * factors[i] for i in range(width)), np.zeros(0, np.uint64) if not width else np.uint64(0)))
+    found = np.zeros(len(words) - width + 1 if width else 0, np.uint64)
+    for i in range(width):
+        found = found * FACTOR + hashes[i : i + len(found)]
+    return np.unique(found)
 
 
 def count_hashes(docs: DataFrame, size: int = SHINGLE) -> np.ndarray:
@@ -55,7 +59,7 @@ def count_hashes(docs: DataFrame, size: int = SHINGLE) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for _, texts in packs(batches, "text", 4096, 1 << 22):
-            total += np.bincount(np.concatenate([shingles(t, size) for t in texts]) % np.uint64(COUNTERS), minlength=COUNTERS)
+            total += np.bincount(np.concatenate([shingles(t, size) for t in texts]) & np.uint64(COUNTERS - 1), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
 
@@ -74,15 +78,15 @@ def describe(docs: DataFrame, counters: np.ndarray, size: int = SHINGLE, percent
             rows = []
             for text in texts:
                 found = shingles(text, size)
-                count = shared.value[found % np.uint64(COUNTERS)]
+                count = shared.value[found & np.uint64(COUNTERS - 1)]
                 prefix = np.lexsort((found, count))[: len(found) - -(-percent * len(found) // 100) + 1]
                 classes = np.bincount(found // np.uint64(2**64 // CLASSES), minlength=CLASSES)
-                rows.append((xxhash.xxh3_128_digest(found.tobytes()), len(found), int(count.min(initial=1 << 62)), classes.astype(np.int32), found[prefix].view(np.int64)))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())))]
+                rows.append((xxhash.xxh3_128_digest(found.tobytes()), len(found), int(count.min(initial=1 << 62)), np.minimum(classes, 32767).astype(np.int16), found[prefix].view(np.int64)))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int16()), pa.list_(pa.int64())))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "name", "n", "common", "classes", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(described, f"doc_id {kind}, name binary, n long, common long, classes array<int>, prefix array<long>")
+    return docs.mapInArrow(described, f"doc_id {kind}, name binary, n long, common long, classes array<short>, prefix array<long>")
 
 
 def _needed(percent: int) -> Column:
@@ -99,28 +103,28 @@ def _may_link(percent: int) -> Column:
 
 def verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (node, other) whose whole sets are similar enough."""
-    own = sets.select("node", "n", "classes")
-    other = sets.select(F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("classes").alias("other_classes"))
-    apart = F.aggregate(F.zip_with("classes", "other_classes", lambda a, b: F.abs(a - b)), F.lit(0), lambda a, b: a + b)
+    own = sets.select("node", "n", "classes", "name", "first_id")
+    other = sets.select(*[F.col(c).alias(f"other_{c}") for c in own.columns]).withColumnRenamed("other_node", "other")
+    apart = F.aggregate(F.zip_with("classes", "other_classes", lambda a, b: F.abs(a.cast("int") - b)), F.lit(0), lambda a, b: a + b)
     close = apart <= F.col("n") + F.col("other_n") - 2 * _needed(percent)
-    pairs = pairs.distinct().join(own, "node").join(other, "other").where(close).select("node", "other", "n", "other_n").checkpoint()
-
-    wanted = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct().join(sets.select("node", "name", "first_id"), "node").checkpoint()
-    ids = wanted.select(F.col("first_id").alias("chosen")).distinct()
-    if wanted.count() <= CHOSEN:
+    pairs = pairs.distinct().join(own, "node").join(other, "other").where(close).drop("classes", "other_classes").checkpoint()
+    ids = pairs.select(F.explode(F.array("first_id", "other_first_id")).alias("chosen")).distinct()
+    if pairs.count() <= CHOSEN // 2:
         ids = F.broadcast(ids)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
         for _, texts in packs(batches, "text", 1024, 1 << 22):
-            found = [shingles(t, size) for t in texts]
-            names = [xxhash.xxh3_128_digest(f.tobytes()) for f in found]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))], names=["name", "shingles"])
+            found = {xxhash.xxh3_128_digest(f.tobytes()): f.view(np.int64) for f in (shingles(t, size) for t in texts)}
+            new = [name for name in found if name not in seen]
+            seen.update(new)
+            yield pa.RecordBatch.from_arrays([pa.array(new, pa.binary()), pa.array([found[name] for name in new], pa.list_(pa.int64()))], names=["name", "shingles"])
 
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
-    whole = texts.mapInArrow(hashed, "name binary, shingles array<long>").join(wanted.select("node", "name"), "name").dropDuplicates(["node"]).select("node", "shingles").checkpoint()
-    both = pairs.join(whole, "node").join(whole.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles")), "other")
+    whole = texts.mapInArrow(hashed, "name binary, shingles array<long>").checkpoint()
+    both = pairs.join(whole, "name").join(whole.select(F.col("name").alias("other_name"), F.col("shingles").alias("other_shingles")), "other_name")
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
-    return both.where(100 * shared >= percent * (F.col("n") + F.col("other_n") - shared)).select("node", "other").checkpoint()
+    return both.where(100 * shared >= percent * (F.col("n") + F.col("other_n") - shared)).select("node", "other").distinct().checkpoint()
 
 
 def link_sets(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
