@@ -95,10 +95,13 @@ def _needed(percent: int) -> Column:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether lengths and the places of a shared prefix shingle allow enough shared ones."""
+    """Whether lengths and the places of a shared shingle allow enough shared ones, if it is the first that both have.
+
+    Linked texts always pass with the first shingle that they share: all others come after it in both.
+    """
     shorter, longer = F.least("n", "other_n"), F.greatest("n", "other_n")
-    shared = F.least("place", "other_place") + 1 + F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")) - 1
-    return (100 * shorter >= percent * longer) & (shared >= _needed(percent))
+    after = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    return (100 * shorter >= percent * longer) & (after >= _needed(percent))
 
 
 def verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
