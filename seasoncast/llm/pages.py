@@ -16,9 +16,10 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,14 +37,17 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset("article main content entry post story".split())
 ASIDE = frozenset(
-    "ad ads advert advertisement aside banner breadcrumb breadcrumbs button comment comments cookie cookies dialog footer form head header menu nav navbar navigation newsletter notice popup promo related replies select share sidebar social sponsor sponsored subscribe title toolbar widget".split()
+    "ad ads advert advertisement aside banner breadcrumb breadcrumbs button comment comments cookie cookies dialog footer form head header menu nav navbar navigation newsletter notice popup promo related replies select share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object|title)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-WORDS = re.compile(r"[a-z]+")
+#: In a class name like ``has-sidebar`` or ``comments-open``, these words say that it tells the state of an element, not its kind.
+BEFORE_STATE = frozenset("has hide is no not show with without".split())
+AFTER_STATE = frozenset("closed disabled enabled free off on open".split())
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
@@ -54,10 +58,38 @@ class Block(NamedTuple):
     linked: int
 
 
+def kinds(attributes: str) -> Iterator[str]:
+    """The words in an element's class names, id and role that say what it is."""
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).split():
+            words = [w.lower() for w in WORDS.findall(name)]
+            if words and words[-1] not in AFTER_STATE:
+                yield from takewhile(lambda w: w not in BEFORE_STATE, words)
+
+
+def names_within(tag: str, attributes: str, above: frozenset[str]) -> frozenset[str]:
+    """The names of all ancestors of what stands in this element.
+
+    Names on ``html`` and ``body`` describe the whole page and tell nothing of its
+    blocks. A header within an article is the article's own. A form around an article
+    is the frame of the page.
+    """
+    if tag in ("html", "body"):
+        return above
+    inside = above & {"article", "main"}
+    if tag in ("article", "main"):
+        above = above - {"form"}
+    names = {tag, *kinds(attributes)}
+    if inside and tag == "header":
+        names.discard("header")
+    return above if names <= above else above | names
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The non-empty leaf blocks of a page in order, with character references decoded and white space made single."""
     blocks: list[Block] = []
     opened: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    counts: Counter[str] = Counter()
     parts: list[str] = []
     links: list[str] = []
     in_link, at = False, 0
@@ -70,9 +102,11 @@ def leaf_blocks(html: str) -> list[Block]:
             links.clear()
 
     def close(tag: str) -> None:
-        for k in range(len(opened) - 1, 0, -1):
-            if opened[k][0] == tag:
-                del opened[k:]
+        """Close the innermost open element of this tag with all in it; a tag that is not open closes nothing."""
+        while counts[tag]:
+            last = opened.pop()[0]
+            counts[last] -= 1
+            if last == tag:
                 return
 
     for m in MARKUP.finditer(html):
@@ -94,9 +128,9 @@ def leaf_blocks(html: str) -> list[Block]:
                 close(tag)
             elif tag not in EMPTY:
                 if opened[-1][0] == "p" or tag == opened[-1][0] and tag in ("li", "dt", "dd", "option", "tr", "td", "th"):
-                    opened.pop()
-                found = (w for x in NAMES.findall(m[4]) for w in WORDS.findall("".join(x).lower())) if m[4] else ()
-                opened.append((tag, opened[-1][1] | {tag, *found}))
+                    close(opened[-1][0])
+                opened.append((tag, names_within(tag, m[4] or "", opened[-1][1])))
+                counts[tag] += 1
     parts.append(html[at:])
     end_block()
     return blocks

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from seasoncast.llm import chat, neighbours, pages
@@ -25,6 +26,39 @@ def test_main_text_of_pages(spark):
     assert pages.training_pages(frame.where("html is null")) == [] and pages.train([]).decode([]) == []
 
 
+# Invented text in the layouts of common page templates.
+STORY = "<h1 class='entry-title'>A headline here</h1><p>The first sentence is long enough to read.</p><p>A second one follows, and says more than the first.</p>"
+MENU = "<ul class='main-nav'><li><a href='/'>Home</a></li><li><a href='/x'>About</a></li></ul>"
+LAYOUTS = {
+    "names on body": f"<body class='single has-sidebar'>{MENU}<article>{STORY}</article>",
+    "state of the article": f"<body>{MENU}<article class='post comments-open'>{STORY}</article>",
+    "header of the article": f"<body><header><p>Name of the site.</p></header>{MENU}<article><header class='entry-header'>{STORY}</header></article>",
+    "sidebar": f"<body>{MENU}<div id='content'>{STORY}</div><div class='sidebar-right'><p>Read this other thing as well.</p></div>",
+    "comments": f"<body>{MENU}<div class='wrap no-sidebar'><div class='post-body'>{STORY}</div><div class='post-comments'><p>I like this text a lot, thanks.</p></div></div>",
+    "no names": f"<body>{MENU}<div>{STORY}</div>",
+    "form as frame": f"<body><form id='page'>{MENU}<main>{STORY}</main></form>",
+    "table": f"<body><table><tr><td>{MENU}</td><td>{STORY}</td></tr></table>",
+    "joined names": f"<body><div class='cookieNotice'><p>We use cookies on this site.</p></div><div class='articleText'>{STORY}</div>",
+}
+
+
+@pytest.fixture(scope="module")
+def page_model():
+    """A model that has seen a single layout only."""
+    return pages.train([page(f"<div class='ad'>Buy {i}.</div><article><h1>Title {i}</h1><p>Sentence number {i} says that some things are so, and others are not.<p>Then {i} more are said.</article>") for i in range(100)])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_main_text_of_other_layouts(page_model, layout):
+    html = f"<html><head><title>Site</title></head>{LAYOUTS[layout]}<div class='site-footer'><p>&copy; 2020 Us. All rights reserved.</p></div></body></html>"
+    assert pages.main_text(html, page_model) == "A headline here The first sentence is long enough to read. A second one follows, and says more than the first."
+
+
+def test_unmatched_tags_close_nothing():
+    blocks = pages.leaf_blocks("<article><div>" * 20_000 + "x</span></section>" * 20_000)
+    assert len(blocks) == 20_000 and all(b.names == {"article", "div"} for b in blocks)
+
+
 def test_best_labels_are_found():
     model = pages.ChainModel()
     chain = [["main"], ["linked"], ["sentence"], ["aside"]]
