@@ -5,16 +5,12 @@ several rows, some exact repeats and some revisions published later. The
 clean table keeps one row per (geocode, disease, date): the report with the
 latest ``reported_at``, then the larger ``casos``.
 
-The winner is found with one grouped ``max``: a single shuffle on the key with a
-map-side partial aggregate. Where only counts are needed, (reported_at, casos) is
-packed into one decimal, which Spark can aggregate by hashing; a struct, needed
-for further columns, makes it sort the rows.
+The winner is found with one grouped ``max`` of a struct: a single shuffle on the
+key with a map-side partial aggregate.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,23 +26,6 @@ def with_clean_disease(cases: DataFrame) -> DataFrame:
     return cases.withColumn("disease", normalise_label("disease"))
 
 
-# A count takes the lower digits of a packed report, shifted so that it is never negative; 0 stands for null.
-COUNT_RANGE = Decimal(10 ** 19)
-COUNT_SHIFT = Decimal(5 * 10 ** 18)
-
-
-def _latest_counts(cases: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """``latest_reports`` without further columns, by one packed value for each row."""
-    width = F.lit(COUNT_RANGE).cast("decimal(20,0)")
-    count = F.coalesce(F.col("casos").cast("decimal(19,0)") + F.lit(COUNT_SHIFT).cast("decimal(19,0)"), F.lit(0).cast("decimal(19,0)"))
-    packed = (F.unix_micros("reported_at").cast("decimal(18,0)") * width + count).cast("decimal(38,0)")
-    latest = cases.groupBy(*keys).agg(F.max(F.coalesce(packed, count.cast("decimal(38,0)"))).alias("w"))
-    low = F.pmod("w", width)
-    at = ((F.col("w") - low) / width).cast("bigint")
-    casos = F.when(low > 0, (low - F.lit(COUNT_SHIFT).cast("decimal(19,0)")).cast("bigint"))
-    return latest.select(*keys, casos.alias("casos"), F.when(at > 0, F.timestamp_micros(at)).alias("reported_at"))
-
-
 def latest_reports(cases: DataFrame, keys=("geocode", "disease", "date"),
                    extra: tuple[str, ...] = ("casos_est",)) -> DataFrame:
     """One row per key: the report with the latest reported_at, then larger casos.
@@ -54,8 +33,6 @@ def latest_reports(cases: DataFrame, keys=("geocode", "disease", "date"),
     Rows repeated exactly collapse into one. Null ``casos`` stays null here.
     Output columns: the keys, casos, reported_at and the ``extra`` columns.
     """
-    if not extra:
-        return _latest_counts(cases, tuple(keys))
     order = ["reported_at", "casos", *extra]
     winner = F.max(F.struct(*[F.col(c) for c in order])).alias("w")
     return cases.groupBy(*keys).agg(winner).select(
