@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seasoncast.functions import calendar as cal
+from seasoncast.operators import boosted_trees as bt
 from seasoncast.operators import quantile_model as qm
 from seasoncast.plans import fitting as pf
 from seasoncast.plans import model as pm
@@ -90,10 +91,10 @@ def test_predictions_are_bounded_and_ordered(predictions):
 
 def test_training_starts_at_the_baseline(spark, small):
     examples, names = pm.model_examples(spark, small)
-    weights, best_iter, history = qm.train(examples, len(names), patience=0)
-    assert np.all(weights == 0) and np.all(best_iter == 0) and all(len(h) == 1 for row in history for h in row)
-    table = qm.weights_table(spark, weights, best_iter, history, names)
-    scored = qm.score(examples, table).toPandas().sort_values(["test", "geocode", "q"]).reset_index(drop=True)
+    edges, fitted = bt.train(examples, len(names), patience=0)
+    assert len(fitted) == 16 and all(not m.trees and m.losses == [1.0] for m in fitted)
+    table = bt.weights_table(spark, edges, fitted, names)
+    scored = bt.score(examples, table).toPandas().sort_values(["test", "geocode", "q"]).reset_index(drop=True)
     base = qm.baseline_quantiles(examples).toPandas().sort_values(["test", "geocode", "q"]).reset_index(drop=True)
     assert len(scored) == len(base)
     for t in qm.TARGETS:
@@ -107,20 +108,22 @@ def test_training_stops_after_five_steps_without_gain(spark, small):
     for row in weights.itertuples():
         losses, last, stale = row.validation_losses, row.validation_losses[0], []
         for loss in losses[1:]:
-            gained = loss < last - qm.MIN_GAIN
+            gained = loss < last - bt.MIN_GAIN
             last = loss if gained else last
             stale.append(0 if gained else (stale[-1] if stale else 0) + 1)
-        assert stale[-1] == qm.PATIENCE and max(stale[:-1]) < qm.PATIENCE
+        assert stale[-1] == bt.PATIENCE and max(stale[:-1]) < bt.PATIENCE
         assert row.best_iteration == int(np.argmin(losses)) and np.isfinite(row.weights).all()
 
 
 def test_stored_fits_give_the_same_predictions(spark, small, predictions):
     path = scratch_path(spark, "stored-season-fits")
     pf.write_season_curves(spark, small, path)
-    again = pm.predict_parameter_quantiles(spark, small, fits_path=path).toPandas()
+    model = scratch_path(spark, "stored-parameter-model")
     key = ["test", "geocode", "q"]
     a = predictions.sort_values(key).reset_index(drop=True)
-    b = again.sort_values(key).reset_index(drop=True)
-    assert a[key].equals(b[key])
-    for t in qm.TARGETS:
-        assert np.allclose(a[t], b[t], rtol=1e-12, atol=1e-12)
+    for stored in ({"out": model}, {"model_path": model}):
+        again = pm.predict_parameter_quantiles(spark, small, fits_path=path, **stored).toPandas()
+        b = again.sort_values(key).reset_index(drop=True)
+        assert a[key].equals(b[key])
+        for t in qm.TARGETS:
+            assert np.allclose(a[t], b[t], rtol=1e-12, atol=1e-12)
