@@ -1,15 +1,14 @@
 """Remove long passages that occur more than once in a corpus.
 
-A passage is a string of ``LENGTH`` bytes. The corpus is indexed by a sparse
-suffix array: of all suffixes only those are kept that start with the block of
-``BLOCK`` bytes whose hash is the least within some passage, about one in a
-hundred. Equal passages hold equal blocks at the same place, so a repeated
+A passage is a string of ``LENGTH`` bytes. The corpus is indexed by
+sampled blocks: of all blocks of ``BLOCK`` bytes only those are kept whose hash is
+the least within some passage, about one in a hundred. Equal passages hold equal blocks at the same place, so a repeated
 passage always meets its copies under the same block.
 
-Documents arrive in batches. Each batch gets its own array, sorted by the hash of
-the block, which is merge-scanned against the arrays of earlier batches for
-blocks that occur again. Arrays of equal size are merged, so that their number
-grows with the logarithm of the number of batches.
+Documents arrive in batches. Each batch gets its own table of block hashes, which is
+joined with those of earlier batches to find blocks that occur again. Tables of
+equal size are merged, so that their number grows with the logarithm of the
+number of batches.
 
 Blocks that occur once are done with. For the others the text around the block
 is compared: neighbourhoods that are equal as a whole are repeated as a whole;
