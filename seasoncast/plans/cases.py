@@ -15,6 +15,8 @@ from seasoncast.operators import seasons as se
 from seasoncast.operators import series as sr
 from seasoncast.operators.cleaning import clean_cases, dengue_weekly
 from seasoncast.operators.evaluation import observed_by_level
+from seasoncast.operators.touching import touching_pairs
+from seasoncast.session import ensure_checkpoint_dir
 from seasoncast.sources.tables import read_table
 
 CASE_COLUMNS = ["geocode", "disease", "date", "casos", "casos_est", "reported_at"]
@@ -63,10 +65,21 @@ def observed_season_peaks(spark: SparkSession, root: str) -> DataFrame:
     return se.observed_season_peaks(_dengue(spark, root))
 
 
+def _city_weeks(spark: SparkSession, root: str) -> DataFrame:
+    cities = observed_by_level(_cases(spark, root), read_table(spark, root, "states", ["uf_code", "uf"])).filter("level = 'city'")
+    return cities.select(F.col("unit").alias("geocode"), "date", F.col("obs").alias("casos"))
+
+
 def outbreak_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of weeks in which a unit had more dengue cases than its earlier seasons had at that time."""
-    cities = observed_by_level(_cases(spark, root), read_table(spark, root, "states", ["uf_code", "uf"])).filter("level = 'city'")
-    return ep.outbreak_episodes(cities.select(F.col("unit").alias("geocode"), "date", F.col("obs").alias("casos")))
+    return ep.outbreak_episodes(_city_weeks(spark, root))
+
+
+def outbreak_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Outbreak episodes joined across neighbouring units: where each wave began and how far it spread."""
+    ensure_checkpoint_dir(spark)
+    neighbours = touching_pairs(read_table(spark, root, "municipalities", ["geocode", "rings"])).checkpoint()
+    return ep.outbreak_waves(ep.episode_weeks(_city_weeks(spark, root)).checkpoint(), neighbours)
 
 
 def top_units_by_season(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
