@@ -18,6 +18,7 @@ from seasoncast.operators.evaluation import latest_forecasts
 
 # Ledger statuses in tie-break order: a later one wins when two attempts share a timestamp.
 STATUS_ORDER = ["erro", "dry_run", "invalido", "ok"]
+LEDGER_KEY = ["challenge", "test", "unit"]
 MONOTONE_TOLERANCE = 1e-9
 SUBMISSION_KEY = ["submission_id", "team", "level", "unit", "test"]
 
@@ -84,20 +85,22 @@ def validation_errors(rows: DataFrame, key: list[str] = SUBMISSION_KEY) -> DataF
     return agg.select(*key, (F.size(errors) == 0).alias("ok"), errors.alias("errors"))
 
 
+def combine_entries(entries: DataFrame, *extra_keys: str) -> DataFrame:
+    """One ledger entry per key out of several: the latest status, ties by status order, and all attempts."""
+    best = F.max(F.struct("logged_at", _status_rank(F.col("status")).alias("rank"), "status", "msg"))
+    return entries.groupBy(*extra_keys, *LEDGER_KEY).agg(best.alias("b"), F.sum("attempts").alias("attempts")).select(
+        *extra_keys, *LEDGER_KEY, F.col("b.status").alias("status"), F.col("b.msg").alias("msg"),
+        F.col("b.logged_at").alias("logged_at"), "attempts")
+
+
 def fold_ledger(log: DataFrame) -> DataFrame:
     """Final status per (challenge, test, unit): the latest attempt, ties by status order.
 
     The fold is a pure function of the append-only log, so rerunning it on the
     same log gives the same ledger.
     """
-    rows = log.select(
-        F.trim("challenge").alias("challenge"), F.trim("test").alias("test"), F.trim("unit").alias("unit"),
-        "status", "msg", "logged_at",
-    ).filter(F.col("challenge").isNotNull() & F.col("test").isNotNull() & F.col("unit").isNotNull())
-    best = F.max(F.struct("logged_at", _status_rank(F.col("status")).alias("rank"), "status", "msg"))
-    return rows.groupBy("challenge", "test", "unit").agg(best.alias("b"), F.count(F.lit(1)).alias("attempts")).select(
-        "challenge", "test", "unit", F.col("b.status").alias("status"), F.col("b.msg").alias("msg"),
-        F.col("b.logged_at").alias("logged_at"), "attempts")
+    rows = log.select(*[F.trim(c).alias(c) for c in LEDGER_KEY], "status", "msg", "logged_at", F.lit(1).cast("long").alias("attempts"))
+    return combine_entries(rows.dropna(subset=LEDGER_KEY))
 
 
 def status_counts(ledger: DataFrame) -> DataFrame:

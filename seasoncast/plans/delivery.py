@@ -6,10 +6,14 @@ was already accepted, so rerunning the jobs never repeats a delivery.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasoncast.operators import delivery as dl
+from seasoncast.operators import ledger as lg
+from seasoncast.session import scratch_path
 from seasoncast.sources.tables import read_table
 
 DELIVERING_TEAM = "lagoa"
@@ -20,19 +24,19 @@ def validate_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return dl.validation_errors(read_table(spark, root, "forecast_rows"))
 
 
-def upsert_upload_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Fold the upload log into the ledger: last status per challenge, test and unit."""
-    return dl.fold_ledger(read_table(spark, root, "upload_log"))
-
+def upsert_upload_ledger(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Merge the upload log into the ledger: last status per challenge, test and unit.
 
-def write_upload_ledger(spark: SparkSession, root: str, out: str) -> None:
-    """Rewrite the ledger from the whole append-only log (idempotent on rerun)."""
-    upsert_upload_ledger(spark, root).write.mode("overwrite").parquet(out)
+    ``ledger`` is the folder of a stored ledger, which each run's log adds to; the
+    same log counts once. Without it the ledger is a new one in the shared
+    checkpoint folder.
+    """
+    return lg.merge_attempts(read_table(spark, root, "upload_log"), ledger or scratch_path(spark, f"ledger-{uuid4().hex}"))
 
 
 def upload_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Ledger entries per challenge and final status."""
-    return dl.status_counts(upsert_upload_ledger(spark, root))
+    return dl.status_counts(dl.fold_ledger(read_table(spark, root, "upload_log")))
 
 
 def pending_deliveries(spark: SparkSession, root: str, team: str = DELIVERING_TEAM) -> DataFrame:
