@@ -102,6 +102,19 @@ def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     return {lang: v / norm for lang, v in sorted(found.items()) if (norm := np.linalg.norm(v)) > 0}
 
 
+def closest_languages(texts: list[str | None], prototypes: dict[str, np.ndarray]) -> tuple[list[str], np.ndarray]:
+    """The most similar language of each text and its cosine; ``und`` and 0 for texts without a letter."""
+    if not prototypes:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    names, matrix = list(prototypes), np.array(list(prototypes.values()), np.float32)
+    codes, counts = trigram_counts(texts)
+    vectors = counts.astype(np.float32) @ trigram_vectors(codes).astype(np.float32)
+    known = counts.sum(axis=1) > 0
+    cosines = vectors @ matrix.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    langs = [names[b] if k else UNDETERMINED for b, k in zip(cosines.argmax(axis=1), known)]
+    return langs, np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0.0).astype(np.float64)
+
+
 def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each row of ``docs``: doc_id, lang_pred and score (the cosine, 0 to 1).
 
@@ -109,18 +122,11 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col
     does every text if there are no prototypes. Equal cosines go to the
     language that sorts first. Repeated rows get repeated results.
     """
-    names, matrix = list(prototypes), np.array(list(prototypes.values()), np.float32).reshape(-1, DIMENSION)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in packs(batches, "text", 256, 1_000_000):
-            codes, counts = trigram_counts(texts)
-            vectors = counts.astype(np.float32) @ trigram_vectors(codes).astype(np.float32)
-            known = (counts.sum(axis=1) > 0) & bool(names)
-            cosines = vectors @ matrix.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            best = cosines.argmax(axis=1) if names else np.zeros(len(texts), int)
-            score = np.where(known, np.clip(cosines.max(axis=1, initial=0), 0, 1), 0.0)
-            langs = [names[b] if k else UNDETERMINED for b, k in zip(best, known)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs), pa.array(score.astype(np.float64))], names=["doc_id", "lang_pred", "score"])
+            langs, score = closest_languages(texts, prototypes)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
@@ -128,18 +134,16 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col
 
 
 def keep_known_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """The rows of ``docs`` (all columns) whose ``text`` resembles one of the learned languages.
+    """The rows of ``docs`` (all columns) whose ``text`` ``identify_language`` gives a language.
 
-    Rows go if no language can be told: null and empty texts, texts without a
-    letter, and texts whose best cosine is not above zero.
+    Exactly the undetermined ones go: null and empty texts and texts without a
+    letter, or every row if there are no prototypes.
     """
-    matrix = np.array(list(prototypes.values()), np.float32).reshape(-1, DIMENSION)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in packs(batches, "text", 256, 1_000_000):
-            codes, counts = trigram_counts(texts)
-            likeness = counts.astype(np.float32) @ (trigram_vectors(codes).astype(np.float32) @ matrix.T)
-            yield batch.filter(pa.array(likeness.max(axis=1, initial=0) > 0))
+            langs, _ = closest_languages(texts, prototypes)
+            yield batch.filter(pa.array([lang != UNDETERMINED for lang in langs], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasoncast.llm.components import least_reachable
 from seasoncast.llm.tables import table
+from seasoncast.operators.components import least_reachable
 from seasoncast.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -176,12 +176,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the least ``doc_id``.
 
-    Rows that repeat id and text count once. Rows without an id stay unless
-    they repeat each other's text.
+    Rows are told apart by id and text, so an id that repeats with different
+    texts loses only the copies among them. Rows that repeat both count once.
+    Rows without an id come last in their group.
     """
-    found = near_duplicates(docs, shingle, radius)
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    found = near_duplicates(docs.select(own.alias("row"), "text"), shingle, radius, id_col="row")
     copies = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["__copy"], "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.join(copies, own == F.col("__copy"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
