@@ -127,3 +127,21 @@ def test_stored_fits_give_the_same_predictions(spark, small, predictions):
         assert a[key].equals(b[key])
         for t in qm.TARGETS:
             assert np.allclose(a[t], b[t], rtol=1e-12, atol=1e-12)
+
+
+def test_curves_are_fitted_once_for_all_their_uses(spark, small, monkeypatch):
+    """Labels and baselines read stored fits; the example table is not built from several runs of the fits."""
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(clean):
+        def count(frames):
+            runs.add(1)
+            yield from frames
+
+        fits = pm_fits(clean)
+        return fits.coalesce(1).mapInPandas(count, fits.schema)
+
+    pm_fits = pm.ft.fit_season_curves
+    monkeypatch.setattr(pm.ft, "fit_season_curves", counted)
+    pm.model_examples(spark, small)
+    assert runs.value == 1
