@@ -4,7 +4,7 @@ Case reports are published continuously and late rows revise weeks long
 past. The job reads newly landed report files as a Structured Streaming
 source and, per micro-batch (``foreachBatch``):
 
-1. appends the batch's distinct, fingerprinted rows to an append-only log of
+1. appends the batch's fingerprinted rows to an append-only log of
    every row ever seen, partitioned by season;
 2. recomputes, from that log, only the seasons the batch touched: the
    winning report per (geocode, disease, date) with its revision count, and
@@ -41,28 +41,29 @@ def report_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
 
 
 def fingerprint_rows(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with a content fingerprint, normalised disease and season.
+    """Raw rows with a content fingerprint, normalised disease and season.
 
     Rows without a date or geocode are skipped. The fingerprint covers every
-    raw column, so exact repeats (within or across batches) share it.
+    raw column, so exact repeats (within or across batches) share it. It is only
+    compared among the few rows of one key, for which 64 bits are plenty.
     """
     cols = schema_of("cases").fieldNames()
     # JSON keeps only milliseconds of a timestamp.
     exact = [F.unix_micros(c).alias(c) if c == "reported_at" else F.col(c) for c in cols]
-    fp = F.sha2(F.to_json(F.struct(*exact)), 256)
+    fp = F.xxhash64(F.to_json(F.struct(*exact)))
     return (raw.filter(F.col("geocode").isNotNull() & F.col("date").isNotNull())
             .select(fp.alias("fingerprint"), "geocode", normalise_label("disease").alias("disease"), "date",
-                    "casos", "reported_at", cal.season_start_year("date").alias("season"))
-            .dropDuplicates(["fingerprint"]))
+                    "casos", "reported_at", cal.season_start_year("date").alias("season")))
 
 
 def clean_from_log(log: DataFrame) -> DataFrame:
     """Winner per (geocode, disease, date) and revisions = distinct rows seen - 1.
 
     The winner has the latest reported_at, then the larger casos; a null
-    casos stays null.
+    casos stays null. Rows are shuffled once: both the distinct count and the
+    winner need no more than all rows of a unit in one place.
     """
-    per_key = log.groupBy("season", *KEY).agg(
+    per_key = log.repartition("geocode").groupBy("season", *KEY).agg(
         F.max(F.struct("reported_at", "casos")).alias("w"),
         F.count_distinct("fingerprint").alias("seen"))
     return per_key.select("season", *KEY, F.col("w.casos").alias("casos"), F.col("w.reported_at").alias("reported_at"),
