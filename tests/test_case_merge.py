@@ -27,3 +27,14 @@ def test_repeats_count_once_and_revisions_win(spark):
 def test_reports_are_shuffled_once(spark, capsys):
     sc.clean_from_log(sc.fingerprint_rows(_reports(spark))).explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_state_totals_follow_revisions(spark, tmp_path):
+    merge = sc.CaseTableMerger(str(tmp_path / "tables"))
+    reports = _reports(spark)
+    merge(reports.filter("reported_at < '2020-02-01'"), 0)
+    first = sc.read_state_totals(spark, merge.root).collect()
+    merge(reports.filter("reported_at >= '2020-02-01'"), 1)
+    merge(reports, 2)
+    last = sc.read_state_totals(spark, merge.root).collect()
+    assert [(r["uf_code"], r["casos"]) for r in first + last] == [(31, 8), (31, 11)]
