@@ -75,30 +75,26 @@ def panel_profile(cases: DataFrame) -> DataFrame:
 def case_data_quality(cases: DataFrame) -> DataFrame:
     """Per state: rows, exact repeats, revised keys, label variants, null counts, missing weeks.
 
-    The raw rows are collapsed once into distinct rows with their
-    multiplicity; every count is then derived from that smaller table.
+    The raw rows are shuffled once, by unit. Distinct rows with their multiplicity,
+    the weeks they report and the units' spans are then counted in place, each from
+    the one before, and only the units' sums are shuffled again.
     """
     cols = cases.columns
-    distinct_rows = cases.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_disease", normalise_label("disease")).withColumn("uf_code_", uf_code("geocode"))
-    per_row = distinct_rows.groupBy("uf_code_").agg(
+    distinct_rows = cases.repartition("geocode").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_disease", normalise_label("disease"))
+    weeks = distinct_rows.groupBy("geocode", "_disease", "date").agg(
         F.sum("_n").alias("rows"),
         F.sum(F.col("_n") - 1).alias("exact_repeats"),
         F.sum(F.when(F.col("disease") != F.col("_disease"), F.col("_n")).otherwise(0)).alias("label_variants"),
         F.sum(F.when(F.col("casos").isNull(), F.col("_n")).otherwise(0)).alias("null_casos"),
-    )
-    keys = distinct_rows.groupBy("uf_code_", "geocode", "_disease", "date").agg(F.count(F.lit(1)).alias("_v"))
-    revised = keys.groupBy("uf_code_").agg(F.count(F.when(F.col("_v") > 1, 1)).alias("revised_keys"))
-    spans = keys.filter(F.col("date").isNotNull()).groupBy("uf_code_", "geocode", "_disease").agg(
-        F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("present"))
-    missing = spans.groupBy("uf_code_").agg(F.sum(
-        F.floor(F.datediff("hi", "lo") / 7) + 1 - F.col("present")).cast("bigint").alias("missing_weeks"))
-    out = per_row.join(revised, "uf_code_", "left").join(missing, "uf_code_", "left")
-    return out.select(
-        F.col("uf_code_").alias("uf_code"), "rows", F.col("exact_repeats").cast("bigint"),
-        F.coalesce("revised_keys", F.lit(0)).cast("bigint").alias("revised_keys"),
-        F.col("label_variants").cast("bigint"), F.col("null_casos").cast("bigint"),
-        F.coalesce("missing_weeks", F.lit(0)).cast("bigint").alias("missing_weeks"))
+        (F.count(F.lit(1)) > 1).cast("int").alias("revised_keys"))
+    counts = ("rows", "exact_repeats", "revised_keys", "label_variants", "null_casos")
+    span = F.floor(F.datediff(F.max("date"), F.min("date")) / 7) + 1 - F.count("date")
+    units = weeks.groupBy("geocode", "_disease").agg(*[F.sum(c).alias(c) for c in counts], span.alias("missing_weeks"))
+    out = units.groupBy(uf_code("geocode").alias("uf_code")).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts],
+        F.coalesce(F.sum("missing_weeks"), F.lit(0)).cast("bigint").alias("missing_weeks"))
+    return out.select("uf_code", *counts, "missing_weeks")
 
 
 def late_report_audit(cases: DataFrame, late_after: int = LATE_AFTER_DAYS) -> DataFrame:
